@@ -32,13 +32,20 @@ def _first_copies(items: DataFrame, extra: list[str]) -> DataFrame:
     return first.select(*L.RECORD, *[F.col(f"_f.{c}").alias(c) for c in ["poll_id", "pos", *extra]])
 
 
-def send_plan(polls: DataFrame, ledger: DataFrame) -> DataFrame:
+def send_plan(polls: DataFrame, ledger: DataFrame, with_record_fields: bool = False) -> DataFrame:
     """Records not yet delivered, each once from its first copy by (poll_id, pos), with payload
-    and idempotency key. Repeated landings and landing order do not change the plan."""
-    items = E.feed_union(polls, dedup=False, derive={"payload": P.payload_json})
-    firsts = _first_copies(items, ["payload"])
+    and idempotency key. Repeated landings and landing order do not change the plan.
+    ``with_record_fields`` adds case_no and folder_id, which the ledger keeps for acknowledgements."""
+    derive = {"payload": P.payload_json}
+    extra = ["payload"]
+    if with_record_fields:
+        derive.update({"case_no": RC.FIELDS["case_no"], "folder_id": RC.FIELDS["folder"]})
+        extra += ["case_no", "folder_id"]
+    items = E.feed_union(polls, dedup=False, derive=derive)
+    firsts = _first_copies(items, extra)
     todo = firsts.join(L.delivered_records(ledger), L.RECORD, "left_anti")
-    return todo.withColumn("idempotency_key", idempotency_key(F.col("feed"), F.col("item_key"))).select(*SEND_COLUMNS)
+    todo = todo.withColumn("idempotency_key", idempotency_key(F.col("feed"), F.col("item_key")))
+    return todo.select(*SEND_COLUMNS, *(["case_no", "folder_id"] if with_record_fields else []))
 
 
 def pending_items(polls: DataFrame, ledger: DataFrame) -> DataFrame:
