@@ -119,3 +119,24 @@ def json_docs_invalid(spark, tables_dir): return AD.json_docs_invalid(_t(spark,
 def required_fields(spark, tables_dir): return ST.required_fields(_t(spark, tables_dir, "relay_settings"))
 def relay_settings_check(spark, tables_dir): return ST.relay_settings_check(_t(spark, tables_dir, "relay_settings"))
 def settings_history(spark, tables_dir): return ST.settings_history(_t(spark, tables_dir, "relay_settings"))
+
+
+# Graphs, similarity and learned jobs
+def folder_case_components(spark, tables_dir): return RR.folder_case_components(_t(spark, tables_dir, "feed_polls"))
+def near_duplicate_records(spark, tables_dir): return RR.near_duplicate_records(_t(spark, tables_dir, "feed_polls"))
+
+
+def account_activity_summary(spark, tables_dir):
+    return RR.account_activity_summary(_t(spark, tables_dir, "feed_accounts"), _t(spark, tables_dir, "feed_polls"),
+                                       _t(spark, tables_dir, "deliveries"), _t(spark, tables_dir, "reply_archive"),
+                                       _t(spark, tables_dir, "login_pages"))
+
+
+def failure_predictor(spark, tables_dir):
+    from feedrelay.plans import models
+    return models.failure_predictor(*_pd(spark, tables_dir))
+
+
+def record_type_classifier(spark, tables_dir):
+    from feedrelay.plans import models
+    return models.record_type_classifier(_t(spark, tables_dir, "feed_polls"))

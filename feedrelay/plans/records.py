@@ -213,3 +213,45 @@ def record_validation_quarantine(polls: DataFrame) -> DataFrame:
     """Every record checked for Id, NumeroProcesso, Pasta and Data; valid or with its missing list."""
     items = E.feed_union(polls, derive={"missing": _missing_fields})
     return items.select("feed", "poll_id", "pos", "item_key", (F.col("missing") == "").alias("valid"), "missing")
+
+
+def folder_case_components(polls: DataFrame) -> DataFrame:
+    """Folders joined through shared cases into connected clusters: component (least folder),
+    folders and cases in it."""
+    from feedrelay.operators.graph import bipartite_components
+    v = RC.latest_versions(polls, ["case_no", "folder"])
+    edges = v.select("folder", R.case_key(F.col("case_no")).alias("case_key")).where(
+        F.col("folder").isNotNull() & F.col("case_key").isNotNull()).distinct()
+    comp = bipartite_components(edges, "folder", "case_key")
+    sizes = comp.groupBy("component").agg(F.count("*").alias("folders_in_component"))
+    cases = edges.join(comp, "folder").groupBy("component").agg(F.countDistinct("case_key").alias("cases_in_component"))
+    return comp.join(sizes, "component").join(cases, "component").select(
+        "folder", "component", "folders_in_component", "cases_in_component")
+
+
+def near_duplicate_records(polls: DataFrame, threshold: float = 0.9, min_chars: int = 200) -> DataFrame:
+    """Pairs of distinct records whose texts have shingle Jaccard >= threshold (exact value)."""
+    from feedrelay.operators.similarity import similar_pairs
+    v = RC.latest_versions(polls, ["texto"]).where(F.length("texto") >= min_chars)
+    pairs = similar_pairs(v, ["feed", "item_key"], "texto", threshold)
+    return pairs.select(F.col("feed_a"), F.col("item_key_a").alias("key_a"), F.col("feed_b"),
+                        F.col("item_key_b").alias("key_b"), "jaccard")
+
+
+def account_activity_summary(accounts: DataFrame, polls: DataFrame, ledger: DataFrame, archive: DataFrame,
+                             pages: DataFrame) -> DataFrame:
+    """One row per account: polls, records first served to it, how many delivered, stored replies
+    and login pages."""
+    poll_acct = polls.select("poll_id", "account_id").dropDuplicates(["poll_id"])
+    per_poll = poll_acct.groupBy("account_id").agg(F.count("*").alias("polls"))
+    firsts = record_dedup(polls).select(*L.RECORD, F.col("first_poll_id").alias("poll_id")).join(poll_acct, "poll_id")
+    done = L.delivered_records(ledger).withColumn("ok", F.lit(1))
+    recs = firsts.join(done, L.RECORD, "left").groupBy("account_id").agg(
+        F.count("*").alias("records"), F.count("ok").alias("delivered"))
+    replies = archive.groupBy("account_id").agg(F.count("*").alias("replies"))
+    pg = pages.groupBy("account_id").agg(F.count("*").alias("pages"))
+    acc = accounts.select("account_id", "feed").dropDuplicates(["account_id"])
+    out = acc.join(per_poll, "account_id", "left").join(recs, "account_id", "left") \
+        .join(replies, "account_id", "left").join(pg, "account_id", "left")
+    return out.select("account_id", "feed", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                              for c in ("polls", "records", "delivered", "replies", "pages")])

@@ -24,12 +24,16 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "feedrelay",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect. In local mode all tasks
+    run in the driver JVM, so ``driver_memory`` (default 8g there) sizes the whole engine."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if driver_memory or (master or "").startswith("local"):
+        conf["spark.driver.memory"] = driver_memory or "8g"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
