@@ -14,14 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
+_COMBINING: dict[int, None] | None = None
+
+
+def _drop_marks() -> dict[int, None]:
+    """Translation table deleting every combining character (built once per Python worker)."""
+    global _COMBINING
+    if _COMBINING is None:
+        _COMBINING = {cp: None for cp in range(0x110000) if unicodedata.combining(chr(cp))}
+    return _COMBINING
+
+
 def fold_one(text: str | None) -> str | None:
     """NFKD, drop combining marks, lower case."""
     if text is None:
         return None
-    decomposed = unicodedata.normalize("NFKD", text)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
+    return unicodedata.normalize("NFKD", text).translate(_drop_marks()).lower()
 
 
 @F.pandas_udf(StringType())
 def fold(texts: pd.Series) -> pd.Series:
-    return texts.map(fold_one, na_action="ignore")
+    table = _drop_marks()
+    return texts.str.normalize("NFKD").str.translate(table).str.lower()

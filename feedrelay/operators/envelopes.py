@@ -38,6 +38,20 @@ def _feed_key_value(v: Column, feed: Column) -> Column:
     return expr
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give the parse at least one task per core.
+
+    A batch input split into fewer partitions than the cluster has cores (a few large files) is
+    spread round-robin first; inputs that already have that many splits, and streams, are left
+    as they are, so large tables are never reshuffled before parsing."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def classify_polls(polls: DataFrame, keep_body: bool = False) -> DataFrame:
     """Add ``shape``, ``outcome``, ``records`` and the record array ``items_v`` to each poll row.
 
@@ -51,7 +65,7 @@ def classify_polls(polls: DataFrame, keep_body: bool = False) -> DataFrame:
     body = F.col("body")
     feed = F.col("feed")
     status = F.col("status")
-    staged = polls.withColumn("_t", J.trim_ws(body))
+    staged = spread(polls).withColumn("_t", J.trim_ws(body))
     staged = staged.withColumn("_p", F.try_parse_json(F.col("_t")))
     staged = staged.withColumn("_v", J.parse_json_strict(F.col("_t"), F.col("_p"))).withColumn(
         "_root", J.root_char(F.col("_t"))).drop("_p")
