@@ -5,7 +5,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from feedrelay.session import build_session  # noqa: E402
 
 
 def data_root() -> str:
@@ -15,6 +14,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from feedrelay.session import build_session
     session = build_session("local[8]", app_name="feedrelay-tests", shuffle_partitions=8)
     yield session
     session.stop()
