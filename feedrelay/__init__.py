@@ -23,5 +23,5 @@ try:
     from pyspark import cloudpickle as _cloudpickle
 
     _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
-except Exception:  # pragma: no cover - pyspark without bundled cloudpickle
+except Exception:  # pyspark without its bundled cloudpickle: functions ship by reference
     pass

@@ -140,3 +140,6 @@ def failure_predictor(spark, tables_dir):
 def record_type_classifier(spark, tables_dir):
     from feedrelay.plans import models
     return models.record_type_classifier(_t(spark, tables_dir, "feed_polls"))
+
+
+def relay_run_summary(spark, tables_dir): return LG.relay_run_summary(_t(spark, tables_dir, "deliveries"))

@@ -160,3 +160,73 @@ def ack_coverage(ledger: DataFrame) -> DataFrame:
     return out.select("feed", "delivered_records", "covered",
                       (F.col("delivered_records") - F.col("covered")).alias("uncovered"),
                       (F.col("covered") / F.col("delivered_records")).cast("double").alias("coverage"))
+
+
+def relay_run_summary(ledger: DataFrame) -> DataFrame:
+    """Per relay run and feed: attempts, records, outcomes and the time span of its sends."""
+    rows = L.distinct_attempts(ledger.select("attempt_id", "run_id", "feed", "item_key", "status", "sent_at"))
+    st = F.col("status")
+    return rows.groupBy("run_id", "feed").agg(
+        F.count("*").alias("attempts"),
+        F.countDistinct("item_key").alias("records"),
+        F.count(F.when(L.delivered(st), 1)).alias("delivered"),
+        F.count(F.when(L.rejected(st), 1)).alias("rejected"),
+        F.count(F.when(st.isNull(), 1)).alias("no_reply"),
+        F.min("sent_at").alias("first_sent_at"),
+        F.max("sent_at").alias("last_sent_at"),
+    )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating the results of
+# the simpler ledger jobs; the tests compare each job with it.
+
+DELIVERY_STATUS_CURRENT_SQL = """
+WITH a AS (SELECT DISTINCT * FROM deliveries)
+SELECT feed, item_key,
+       CASE WHEN bool_or(status IS NOT NULL AND status < 400) THEN 'delivered'
+            WHEN bool_or(status >= 400) THEN 'rejected' ELSE 'no_reply' END AS state,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE status >= 400) AS rejected,
+       count(*) FILTER (WHERE status IS NULL) AS no_reply
+FROM a GROUP BY feed, item_key
+"""
+
+RETRY_ATTEMPT_COUNTS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM deliveries),
+r AS (SELECT feed, item_key, count(*) AS attempts, coalesce(bool_or(status < 400), false) AS delivered
+      FROM a GROUP BY feed, item_key)
+SELECT feed, attempts, delivered, count(*) AS records FROM r GROUP BY feed, attempts, delivered
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH a AS (SELECT DISTINCT * FROM deliveries WHERE status < 400)
+SELECT feed, item_key, count(*) AS deliveries, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at
+FROM a GROUP BY feed, item_key HAVING count(*) >= 2
+"""
+
+DELIVERY_SUCCESS_RATE_DAILY_SQL = """
+WITH a AS (SELECT DISTINCT * FROM deliveries)
+SELECT feed, CAST(sent_at AS DATE) AS day, count(*) AS attempts,
+       count(*) FILTER (WHERE status < 400) AS delivered,
+       count(*) FILTER (WHERE status >= 400) AS rejected,
+       count(*) FILTER (WHERE status IS NULL) AS no_reply,
+       CAST(count(*) FILTER (WHERE status < 400) AS DOUBLE) / count(*) AS success_rate
+FROM a GROUP BY feed, CAST(sent_at AS DATE)
+"""
+
+ACK_CASES_SQL = """
+WITH a AS (SELECT DISTINCT * FROM deliveries
+           WHERE feed = 'distribution' AND case_no IS NOT NULL AND case_no <> ''),
+r AS (SELECT run_id, case_no FROM a GROUP BY run_id, case_no HAVING bool_and(coalesce(status < 400, false)))
+SELECT DISTINCT case_no, '{"NumeroProcesso":' || to_json(case_no) || '}' AS message FROM r
+"""
+
+RELAY_RUN_SUMMARY_SQL = """
+WITH a AS (SELECT DISTINCT * FROM deliveries)
+SELECT run_id, feed, count(*) AS attempts, count(DISTINCT item_key) AS records,
+       count(*) FILTER (WHERE status < 400) AS delivered,
+       count(*) FILTER (WHERE status >= 400) AS rejected,
+       count(*) FILTER (WHERE status IS NULL) AS no_reply,
+       min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at
+FROM a GROUP BY run_id, feed
+"""

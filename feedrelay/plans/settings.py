@@ -52,3 +52,23 @@ def settings_history(settings: DataFrame, columns=REQUIRED_SETTINGS) -> DataFram
     changed = F.size(F.array_except("m", "prev")) + F.size(F.array_except("prev", "m")) > 0
     return rows.where(changed).select("environment", "deploy_id", "updated_at", newly.alias("newly_missing"),
                                       restored.alias("restored"))
+
+
+def _missing_sql(columns=REQUIRED_SETTINGS) -> str:
+    parts = ", ".join(f"CASE WHEN {c} IS NULL OR {c} = '' THEN '{c}' END" for c in columns)
+    return f"concat_ws(', ', {parts})"
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the settings checks.
+REQUIRED_FIELDS_SQL = f"""
+SELECT deploy_id, {_missing_sql()} AS missing,
+       CAST({' + '.join(f"CASE WHEN {c} IS NULL OR {c} = '' THEN 1 ELSE 0 END" for c in REQUIRED_SETTINGS)} AS INTEGER)
+         AS missing_count
+FROM relay_settings
+"""
+
+RELAY_SETTINGS_CHECK_SQL = f"""
+WITH c AS (SELECT * FROM relay_settings
+           QUALIFY row_number() OVER (PARTITION BY environment ORDER BY updated_at DESC, deploy_id DESC) = 1)
+SELECT environment, deploy_id, {_missing_sql()} AS missing, {_missing_sql()} = '' AS can_run FROM c
+"""

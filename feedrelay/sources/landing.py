@@ -16,8 +16,7 @@ POLL_PARTITIONS = ["feed", "poll_date"]
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partitions: list[str]) -> None:
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
 def land_polls(polls: DataFrame, landed_path: str, quarantine_path: str) -> None:
