@@ -148,6 +148,6 @@ def feed_union(polls: DataFrame, keep: tuple[str, ...] = (), dedup: bool = True,
                with_variant: bool = False,
                derive: dict[str, Callable[[Column, Column], Column]] | None = None) -> DataFrame:
     """Records of both feeds with their relay rank (publications 0, distributions 1)."""
+    polls = polls.where(F.col("feed").isin(*FEED_KEYS))
     items = unwrap_items(polls, None, keep=keep, dedup=dedup, with_variant=with_variant, derive=derive)
-    items = items.where(F.col("feed").isin(*FEED_KEYS))
     return items.withColumn("feed_rank", feed_rank(F.col("feed")))

@@ -17,7 +17,8 @@ ack_dispatch = A.ack_dispatch
 
 def delivery_failures(ledger: DataFrame) -> DataFrame:
     """Every failed attempt (status >= 400 or no reply) with its body, error and Message."""
-    rows = L.distinct_attempts(ledger).where(L.failed(F.col("status")))
+    # Copies are identical, so filtering before dropping them lets the scan skip delivered rows.
+    rows = L.distinct_attempts(ledger.where(L.failed(F.col("status"))))
     return rows.select("attempt_id", "feed", "poll_id", "pos", "item_key", "status", "body", "error",
                        J.message_of(F.col("body")).alias("message"))
 

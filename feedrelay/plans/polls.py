@@ -31,17 +31,12 @@ def distribution_items(polls: DataFrame) -> DataFrame:
 def feed_union(polls: DataFrame) -> DataFrame:
     """Both feeds in relay order (publications, then poll_id, then pos) with a 1-based seq.
 
-    The position is computed without a global sort of the records: each poll's record count
-    comes from its classification, running offsets are taken per poll, and records add their
-    position within the poll.
+    The position is computed without a global sort of the records: records are counted per poll
+    (the de-duplicating shuffle of the records is planned once and reused), running offsets are
+    taken over polls bucketed by poll_id, and each record adds its position within the poll.
     """
     items = E.feed_union(polls)
-    classified = E.classify_polls(polls.select("poll_id", "feed", "status", "body"))
-    counts = E.distinct_polls(
-        classified.where(F.col("feed").isin(*E.FEED_KEYS)).withColumn(
-            "records", F.when(F.col("items_v").isNotNull(), F.col("records")).otherwise(0)),
-        ["feed", "records"])
-    counts = counts.withColumn("feed_rank", E.feed_rank(F.col("feed")))
+    counts = items.groupBy("feed_rank", "poll_id").agg(F.count("*").alias("records"))
     offsets = S.dense_positions(counts, ["feed_rank"], "poll_id", "records").select("feed_rank", "poll_id", "offset")
     out = items.join(offsets, ["feed_rank", "poll_id"], "left")
     return out.select(
