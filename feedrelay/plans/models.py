@@ -7,7 +7,7 @@ chosen by a hash of the record key, so the split is stable across runs and parti
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -44,11 +44,9 @@ def record_features(polls: DataFrame) -> DataFrame:
         *[(form == f).cast("double").alias(f"f_date_{f}") for f in _FORMS],
         *[(kind == k).cast("double").alias(f"f_case_{k}") for k in _KINDS],
         F.col("folder").isNull().cast("double").alias("f_no_folder"),
-        F.coalesce(F.col("folder").cast("double"), F.lit(-1.0)).alias("f_folder"),
         F.col("tipo").isNull().cast("double").alias("f_no_tipo"),
         F.col("orgao").isNull().cast("double").alias("f_no_orgao"),
-        F.coalesce(F.length("descricao"), F.lit(-1)).cast("double").alias("f_desc_len"),
-        F.coalesce(F.length("texto"), F.lit(-1)).cast("double").alias("f_text_len"),
+        F.col("descricao").isNull().cast("double").alias("f_no_desc"),
         (F.col("descricao") != F.trim(F.col("descricao"))).cast("double").alias("f_desc_padded"),
         (F.col("descricao") == F.upper(F.col("descricao"))).cast("double").alias("f_desc_upper"),
         F.coalesce(F.instr("descricao", "\t") > 0, F.lit(False)).cast("double").alias("f_desc_tab"),
@@ -57,9 +55,6 @@ def record_features(polls: DataFrame) -> DataFrame:
     return out
 
 
-FEATURES = None  # filled lazily from record_features' columns
-
-
 def rejection_training(polls: DataFrame, ledger: DataFrame) -> DataFrame:
     """Records whose first attempt got a reply, labelled 1 when it was rejected, with features."""
     first = L.record_state(ledger).where(F.col("first.status").isNotNull()).select(
@@ -67,28 +62,31 @@ def rejection_training(polls: DataFrame, ledger: DataFrame) -> DataFrame:
     return first.join(record_features(polls), L.RECORD)
 
 
-def failure_predictor(polls: DataFrame, ledger: DataFrame, seed: int = 7) -> DataFrame:
-    """Rejection score in [0, 1] for every pending record, from a gradient-boosted model trained
-    on the other folds' first-attempt outcomes. Only record content is used as features."""
+def _rejection_pipeline(feature_cols: list[str]) -> Pipeline:
+    # Indicator features (date form, missing folder, case-number form, title shape) with a
+    # logistic model: as accurate as boosted trees on held-out folds and steadier across them.
+    return Pipeline(stages=[VectorAssembler(inputCols=feature_cols, outputCol="features"),
+                            LogisticRegression(maxIter=50, regParam=0.001)])
+
+
+def failure_predictor(polls: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Rejection score in [0, 1] for every pending record, from a model trained on the other
+    folds' first-attempt outcomes. Only record content is used as features."""
     train = rejection_training(polls, ledger)
     feature_cols = [c for c in train.columns if c.startswith("f_")]
-    assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
-    model = Pipeline(stages=[assembler, GBTClassifier(maxIter=40, maxDepth=4, seed=seed)]).fit(
-        train.where(fold_of(F.col("feed"), F.col("item_key")) != 0))
+    model = _rejection_pipeline(feature_cols).fit(train.where(fold_of(F.col("feed"), F.col("item_key")) != 0))
     pend = pending_items(polls, ledger).select(*L.RECORD).join(record_features(polls), L.RECORD)
     scored = model.transform(pend)
     return scored.select(*L.RECORD, vector_to_array("probability")[1].cast("double").alias("reject_score"))
 
 
-def failure_predictor_auc(polls: DataFrame, ledger: DataFrame, seed: int = 7) -> float:
+def failure_predictor_auc(polls: DataFrame, ledger: DataFrame) -> float:
     """Area under the ROC curve of the model on the held-out fold."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     train = rejection_training(polls, ledger)
     feature_cols = [c for c in train.columns if c.startswith("f_")]
     fold = fold_of(F.col("feed"), F.col("item_key"))
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=feature_cols, outputCol="features"),
-                            GBTClassifier(maxIter=40, maxDepth=4, seed=seed)])
-    model = pipe.fit(train.where(fold != 0))
+    model = _rejection_pipeline(feature_cols).fit(train.where(fold != 0))
     held = model.transform(train.where(fold == 0))
     return BinaryClassificationEvaluator(rawPredictionCol="probability", metricName="areaUnderROC").evaluate(held)
 
