@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedrelay.functions import json as J
+from feedrelay.operators.partitioning import spread
 
 # The key under which each feed's provider wraps its record array (exact case).
 FEED_KEYS = {"publication": "Publicacoes", "distribution": "Distribuicoes"}
@@ -38,20 +39,6 @@ def _feed_key_value(v: Column, feed: Column) -> Column:
     return expr
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give the parse at least one task per core.
-
-    A batch input split into fewer partitions than the cluster has cores (a few large files) is
-    spread round-robin first; inputs that already have that many splits, and streams, are left
-    as they are, so large tables are never reshuffled before parsing."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def classify_polls(polls: DataFrame, keep_body: bool = False) -> DataFrame:
     """Add ``shape``, ``outcome``, ``records`` and the record array ``items_v`` to each poll row.
 

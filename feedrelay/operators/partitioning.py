@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give the parse at least one task per core.
+
+    A batch input split into fewer partitions than the cluster has cores (a few large files) is
+    spread round-robin first; inputs that already have that many splits, and streams, are left
+    as they are, so large tables are never reshuffled before parsing."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

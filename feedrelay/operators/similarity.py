@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedrelay.operators.partitioning import spread
+
 SHINGLE_WORDS = 5
 
 
@@ -26,13 +28,13 @@ def normalize(text: Column) -> Column:
 def with_shingle_hashes(df: DataFrame, text_col: str, out_col: str = "sh", k: int = SHINGLE_WORDS) -> DataFrame:
     """Add the distinct 64-bit hashes of the k-word windows of the normalised text.
 
-    The windows are the element-wise zip of k shifted slices of the word array, so the hashing
-    lambda sees only its own element and each slice is computed once per text."""
-    words = F.split(normalize(F.col(text_col)), " ")
-    n = F.size(words) - (k - 1)
-    zipped = F.arrays_zip(*[F.slice(words, j, n) for j in range(1, k + 1)])
+    Each word is hashed once; a window's hash is the hash of its k word hashes, taken over the
+    element-wise zip of k shifted slices, so every text is split and hashed a single time."""
+    words = df.withColumn("_wh", F.transform(F.split(normalize(F.col(text_col)), " "), lambda w: F.xxhash64(w)))
+    n = F.size("_wh") - (k - 1)
+    zipped = F.arrays_zip(*[F.slice("_wh", j, n) for j in range(1, k + 1)])
     hashes = F.when(n >= 1, F.array_distinct(F.transform(zipped, lambda e: F.xxhash64(e))))
-    return df.withColumn(out_col, hashes)
+    return words.withColumn(out_col, hashes).drop("_wh")
 
 
 _MULT = np.uint64(0x9E3779B97F4A7C15)
@@ -71,7 +73,7 @@ def similar_pairs(docs: DataFrame, key_cols: list[str], text_col: str, threshold
     keyed = with_shingle_hashes(docs.select(F.struct(*key_cols).alias("k"), text_col), text_col).select("k", "sh")
     # Filter only after the Python step: a predicate on the shingle column placed before it would
     # be pushed below and copy the shingling into the filter.
-    keyed = keyed.withColumn("sig", minhash(F.col("sh"), bands * rows_per_band)).where(
+    keyed = spread(keyed).withColumn("sig", minhash(F.col("sh"), bands * rows_per_band)).where(
         F.col("sig").isNotNull()).persist()
     band_rows = keyed.select("k", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrelay.functions import json as J
+from feedrelay.functions import time as TM
 from feedrelay.operators import acks as A
 from feedrelay.operators import envelopes as E
 from feedrelay.operators import ledger as L
@@ -113,7 +114,7 @@ def delivery_latency_quantiles(ledger: DataFrame, accuracy: int = 10000) -> Data
     rows = L.distinct_attempts(ledger.where(F.col("elapsed_ms").isNotNull())
                                .select("attempt_id", "feed", "sent_at", "elapsed_ms"))
     q = F.percentile_approx(F.col("elapsed_ms").cast("double"), [0.5, 0.95, 0.99], accuracy)
-    out = rows.groupBy("feed", F.trunc(F.to_date("sent_at"), "month").alias("month")).agg(
+    out = rows.groupBy("feed", TM.month_start(F.col("sent_at")).alias("month")).agg(
         F.count("*").alias("attempts"), q.alias("q"))
     return out.select("feed", "month", "attempts", F.col("q")[0].cast("double").alias("p50_ms"),
                       F.col("q")[1].cast("double").alias("p95_ms"), F.col("q")[2].cast("double").alias("p99_ms"))

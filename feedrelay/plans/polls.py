@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedrelay.functions import time as TM
 from feedrelay.operators import envelopes as E
 from feedrelay.operators import payloads as P
 from feedrelay.operators import sequence as S
@@ -156,8 +157,7 @@ def poll_gaps(polls: DataFrame, limit_hours: float = 72.0) -> DataFrame:
     """Consecutive polls of an account more than ``limit_hours`` apart."""
     per_poll = polls.select("poll_id", "account_id", "polled_at").dropDuplicates(["poll_id"])
     marked = S.last_marker_before(per_poll, "account_id", "polled_at", "poll_id", F.lit(True), prefix="prev")
-    hours = (F.unix_micros(F.col("polled_at").cast("timestamp")) -
-             F.unix_micros(F.col("prev_ts").cast("timestamp"))) / 3.6e9
+    hours = TM.hours_between(F.col("prev_ts"), F.col("polled_at"))
     return marked.where(F.col("prev_ts").isNotNull()).select(
         "account_id",
         F.col("prev_tie").alias("before_poll_id"),
@@ -176,8 +176,7 @@ def late_polls(polls: DataFrame, limit_hours: float = LATE_AFTER_HOURS) -> DataF
     its poll and landing times and joined on (account, day), so no account is compared whole.
     """
     per_poll = polls.select("poll_id", "account_id", "feed", "polled_at", "landed_at").dropDuplicates(["poll_id"])
-    micros = F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(F.col("polled_at").cast("timestamp"))
-    with_delay = per_poll.withColumn("delay_hours", (micros / 3.6e9).cast("double"))
+    with_delay = per_poll.withColumn("delay_hours", TM.hours_between(F.col("polled_at"), F.col("landed_at")).cast("double"))
     late = with_delay.where(F.col("delay_hours") > limit_hours)
     days = late.select(
         F.col("poll_id").alias("late_id"), "account_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedrelay.functions import json as J
 from feedrelay.functions import records as R
+from feedrelay.functions import time as TM
 from feedrelay.operators import envelopes as E
 from feedrelay.operators import ledger as L
 from feedrelay.operators import records as RC
@@ -131,7 +132,7 @@ def record_schema_drift(polls: DataFrame) -> DataFrame:
     """Fields added or removed per feed from one week with records to the next (weeks start Monday)."""
     items = E.feed_union(polls, keep=("polled_at",), dedup=False, derive={"_fields": _field_types})
     objects = items.where(F.col("item").startswith("{"))
-    weekly = objects.select("feed", F.to_date(F.date_trunc("week", "polled_at")).alias("week"),
+    weekly = objects.select("feed", TM.week_start(F.col("polled_at")).alias("week"),
                             F.explode("_fields.field").alias("field")).distinct()
     weeks = weekly.select("feed", "week").distinct()
     prev = weeks.withColumn("prev_week", F.lag("week").over(Window.partitionBy("feed").orderBy("week")))
@@ -150,12 +151,12 @@ def record_schema_drift(polls: DataFrame) -> DataFrame:
 def feed_volume_hourly(polls: DataFrame) -> DataFrame:
     """Per feed and poll hour: records served, distinct records and first serves."""
     items = E.feed_union(polls, keep=("polled_at",))
-    hour = F.date_trunc("hour", "polled_at").cast("timestamp_ntz")
+    hour = TM.hour_start(F.col("polled_at"))
     served = items.groupBy("feed", hour.alias("hour")).agg(
         F.count("*").alias("served"), F.countDistinct("item_key").alias("distinct_records"))
     firsts = items.where(F.col("item_key").isNotNull()).groupBy(*RC.RECORD).agg(
         F.min(F.struct("polled_at", "poll_id", "pos")).alias("f"))
-    first_hours = firsts.groupBy("feed", F.date_trunc("hour", "f.polled_at").cast("timestamp_ntz").alias("hour")).agg(
+    first_hours = firsts.groupBy("feed", TM.hour_start(F.col("f.polled_at")).alias("hour")).agg(
         F.count("*").alias("first_serves"))
     out = served.join(first_hours, ["feed", "hour"], "left")
     return out.select("feed", "hour", "served", "distinct_records",
@@ -194,7 +195,7 @@ def claim_value_by_court(polls: DataFrame) -> DataFrame:
 def court_kind_volume(polls: DataFrame) -> DataFrame:
     """Publications per month of poll, court and folded document kind."""
     v = RC.latest_versions(polls.where(F.col("feed") == "publication"), ["orgao", "tipo"])
-    return v.groupBy(F.trunc(F.to_date("polled_at"), "month").alias("month"), F.col("orgao").alias("court"),
+    return v.groupBy(TM.month_start(F.col("polled_at")).alias("month"), F.col("orgao").alias("court"),
                      R.fold_text(F.col("tipo")).alias("kind")).agg(F.count("*").alias("records"))
 
 

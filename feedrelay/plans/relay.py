@@ -7,15 +7,14 @@ are hash-partitioned by the same key and the join adds no further shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedrelay.functions import time as TM
+from feedrelay.operators import envelopes as E
 from feedrelay.operators import ledger as L
 from feedrelay.operators import payloads as P
 from feedrelay.operators import records as RC
-from feedrelay.operators import envelopes as E
 from feedrelay.plans.records import record_dedup
 
 SEND_COLUMNS = ["feed", "item_key", "poll_id", "pos", "payload", "idempotency_key"]
@@ -74,10 +73,10 @@ def delivery_retry_run(polls: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def relay_resume_after_stop(polls: DataFrame, ledger: DataFrame,
-                            stopped_at: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
+                            stopped_at: str = "2026-07-01 00:00:00") -> DataFrame:
     """What a relay resumed after ``stopped_at`` sends: records of polls landed after the stop
     (late polls included) not delivered by the ledger as it stood at the stop."""
-    stop = F.lit(stopped_at).cast("timestamp_ntz")
+    stop = TM.ntz(stopped_at)
     resumed = polls.where(F.col("landed_at") > stop)
     at_stop = ledger.where(F.col("sent_at") <= stop)
     items = E.feed_union(resumed, dedup=False, derive={"payload": P.payload_json})
@@ -101,17 +100,16 @@ def ledger_orphans(polls: DataFrame, ledger: DataFrame) -> DataFrame:
     return j.where(~matched).select("attempt_id", "feed", "poll_id", "pos", "item_key", reason.alias("reason"))
 
 
-def stale_pending(polls: DataFrame, ledger: DataFrame, as_of: dt.datetime = dt.datetime(2026, 12, 31),
+def stale_pending(polls: DataFrame, ledger: DataFrame, as_of: str = "2026-12-31 00:00:00",
                   limit_days: int = 7) -> DataFrame:
     """Pending records first served more than ``limit_days`` before ``as_of``, oldest first."""
-    asof = F.lit(as_of).cast("timestamp_ntz")
+    asof = TM.ntz(as_of)
     pend = pending_items(polls, ledger).select(*L.RECORD, "attempted")
     first = record_dedup(polls).select(*L.RECORD, "first_polled_at")
     last = L.record_state(ledger).select(*L.RECORD, F.col("last.status").alias("last_status"))
     out = pend.join(first, L.RECORD).where(F.col("first_polled_at") < asof - F.expr(f"INTERVAL {limit_days} DAYS"))
     out = out.join(last, L.RECORD, "left")
-    secs = F.unix_micros(asof.cast("timestamp")) - F.unix_micros(F.col("first_polled_at").cast("timestamp"))
-    age = F.floor(secs / F.lit(86400 * 1_000_000)).cast("int")
+    age = F.floor(TM.micros_between(F.col("first_polled_at"), asof) / F.lit(86400 * 1_000_000)).cast("int")
     return out.select(*L.RECORD, "first_polled_at", age.alias("age_days"), "attempted", "last_status") \
         .orderBy("first_polled_at", *L.RECORD)
 
@@ -121,10 +119,9 @@ def time_to_delivery(polls: DataFrame, ledger: DataFrame) -> DataFrame:
     first = record_dedup(polls).select(*L.RECORD, "first_polled_at")
     sent = L.record_state(ledger).where("delivered").select(*L.RECORD, "first_delivered_at")
     j = first.join(sent, L.RECORD)
-    wait = (F.unix_micros(F.col("first_delivered_at").cast("timestamp")) -
-            F.unix_micros(F.col("first_polled_at").cast("timestamp"))) / 1e6
+    wait = TM.seconds_between(F.col("first_polled_at"), F.col("first_delivered_at"))
     j = j.withColumn("wait", wait.cast("double"))
-    return j.groupBy("feed", F.trunc(F.to_date("first_polled_at"), "month").alias("month")).agg(
+    return j.groupBy("feed", TM.month_start(F.col("first_polled_at")).alias("month")).agg(
         F.count("*").alias("records"), F.avg("wait").alias("avg_wait_seconds"),
         F.max("wait").alias("max_wait_seconds"), F.count(F.when(F.col("wait") < 0, 1)).alias("negative_waits"))
 

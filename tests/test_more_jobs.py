@@ -158,3 +158,15 @@ def test_near_duplicates_against_all_pairs(spark):
     assert set(got) == {("distribution", "2", "publication", "1"), ("distribution", "2", "publication", "3"),
                         ("publication", "1", "publication", "3")}
     assert got[("distribution", "2", "publication", "1")] == pytest.approx(1.0)
+
+
+def test_time_arithmetic_ignores_session_zone(spark, tables_dir):
+    names = ["poll_gaps", "late_polls", "feed_volume_hourly", "time_to_delivery", "stale_pending",
+             "record_schema_drift", "relay_resume_after_stop"]
+    utc = {n: sorted(map(repr, getattr(jobs, n)(spark, tables_dir).collect())) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for n in names:
+            assert sorted(map(repr, getattr(jobs, n)(spark, tables_dir).collect())) == utc[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
