@@ -61,15 +61,29 @@ def pending_items(polls: DataFrame, ledger: DataFrame) -> DataFrame:
                       F.coalesce("attempted", F.lit(False)).alias("attempted"))
 
 
-def delivery_retry_run(polls: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Records tried but never delivered, from their latest served copy, with failed attempts."""
+def _retry_candidates(polls: DataFrame, ledger: DataFrame) -> DataFrame:
     s = L.record_state(ledger).where(~F.col("delivered")).select(*L.RECORD, F.col("attempts").alias("failed_attempts"))
-    items = E.feed_union(polls, keep=("polled_at",), dedup=False, derive={"payload": P.payload_json})
+    derive = {"payload": P.payload_json, "case_no": RC.FIELDS["case_no"], "folder_id": RC.FIELDS["folder"]}
+    items = E.feed_union(polls, keep=("polled_at",), dedup=False, derive=derive)
     keyed = items.where(F.col("item_key").isNotNull())
-    latest = keyed.groupBy(*L.RECORD).agg(F.max(F.struct("polled_at", "poll_id", "pos", "payload")).alias("_l"))
+    latest = keyed.groupBy(*L.RECORD).agg(
+        F.max(F.struct("polled_at", "poll_id", "pos", "payload", "case_no", "folder_id")).alias("_l"))
     out = latest.join(s, L.RECORD)
     return out.select(*L.RECORD, F.col("_l.poll_id").alias("poll_id"), F.col("_l.pos").alias("pos"),
-                      F.col("failed_attempts").cast("long"), F.col("_l.payload").alias("payload"))
+                      F.col("failed_attempts").cast("long"), F.col("_l.payload").alias("payload"),
+                      F.col("_l.case_no").alias("case_no"), F.col("_l.folder_id").alias("folder_id"))
+
+
+def delivery_retry_run(polls: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Records tried but never delivered, from their latest served copy, with failed attempts."""
+    return _retry_candidates(polls, ledger).select(*L.RECORD, "poll_id", "pos", "failed_attempts", "payload")
+
+
+def retry_plan(polls: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The resend plan in the shape delivery takes (with idempotency key, case and folder)."""
+    out = _retry_candidates(polls, ledger)
+    return out.withColumn("idempotency_key", idempotency_key(F.col("feed"), F.col("item_key"))).select(
+        *SEND_COLUMNS, "case_no", "folder_id")
 
 
 def relay_resume_after_stop(polls: DataFrame, ledger: DataFrame,

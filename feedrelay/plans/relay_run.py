@@ -52,10 +52,20 @@ def check_settings(settings: DataFrame, environment: str) -> None:
 def run_relay(spark: SparkSession, polls: DataFrame, ledger_path: str, ack_log_path: str, run_id: int,
               targets: RelayTargets, transport_factory: Callable[[], D.Transport],
               auth_header: Callable[[], str], basic_auth: Callable[[str], str],
-              concurrency: int | None = None) -> dict:
-    """Deliver every record not yet delivered, append the attempts, then acknowledge."""
+              concurrency: int | None = None, settings: DataFrame | None = None,
+              environment: str | None = None, retry_only: bool = False) -> dict:
+    """Deliver every record not yet delivered, append the attempts, then acknowledge.
+
+    With ``settings`` and ``environment`` the run stops before sending when a required setting is
+    missing. With ``retry_only`` only records tried before and never delivered are resent, each
+    from the latest copy the provider served."""
+    if settings is not None:
+        check_settings(settings, environment)
     ledger = read_ledger(spark, ledger_path)
-    plan = RL.send_plan(polls, ledger, with_record_fields=True)
+    if retry_only:
+        plan = RL.retry_plan(polls, ledger)
+    else:
+        plan = RL.send_plan(polls, ledger, with_record_fields=True)
     attempts = D.deliver(plan, targets.document_url, run_id, transport_factory, auth_header, concurrency)
     attempts.write.mode("append").parquet(ledger_path)
     written = read_ledger(spark, ledger_path)
