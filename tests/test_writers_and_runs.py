@@ -87,11 +87,11 @@ def test_relay_runs_send_once_then_retry_failures(spark, tables_dir):
     polls = read_table(spark, tables_dir, "feed_polls")
     base = _tmp()
     args = (TARGETS, _stub, lambda: "Bearer t", lambda feed: "Basic t")
-    plan = jobs.feed_relay_run(spark, tables_dir).count()
+    records = jobs.record_dedup(spark, tables_dir).count()
     out = RR.run_relay(spark, polls, f"{base}/ledger", f"{base}/acks", 1, *args)
     led = spark.read.parquet(f"{base}/ledger")
     # Starting from an empty ledger, every planned record is attempted exactly once.
-    assert led.count() == plan == led.select("feed", "item_key").distinct().count()
+    assert led.count() == records == led.select("feed", "item_key").distinct().count()
     assert out["last_failure_body"] == '{"Message":"rejeitado"}' or led.where("status >= 400").count() == 0
     # A second full run sends only what failed; a retry-only run resends exactly those.
     failed = led.where(F.col("status").isNull() | (F.col("status") >= 400)).count()
