@@ -15,7 +15,7 @@ from feedrelay.functions import json as J
 # Date forms providers send in Data.
 _ISO = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})$"
 _ISO_OFFSET = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:?[0-9]{2})$"
-_DAY_FIRST = r"^([0-9]{2}/[0-9]{2}/[0-9]{4})$"
+_DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
 
 # Case number layout NNNNNNN-DD.AAAA.J.TR.OOOO, 20 digits in all.
 CASE_NUMBER_PATTERN = r"^[0-9]{7}-[0-9]{2}\.[0-9]{4}\.[0-9]\.[0-9]{2}\.[0-9]{4}$"
@@ -29,24 +29,36 @@ def integer_field(item_v: Column, key: str) -> Column:
     return J.as_integer(J.field(item_v, key))
 
 
+def _wall_clock(y, mo, d, h, mi, sec) -> Column:
+    """timestamp_ntz from text fields; null for impossible values (no zone is involved)."""
+    parts = [x.cast("int") for x in (y, mo, d, h, mi, sec)]
+    return F.when(parts[5] < 60, F.try_make_timestamp_ntz(*parts))
+
+
 def document_date(raw: Column) -> tuple[Column, Column]:
     """Parse a Data string. Returns (form, timestamp_ntz).
 
     form: iso (yyyy-MM-ddTHH:mm:ss), iso_offset (the same with a zone offset, which is ignored),
     day_first (dd/MM/yyyy, at 00:00:00), missing (null) or invalid (anything else, including
-    impossible dates).
+    impossible dates). The wall-clock fields are used as written, whatever the session zone.
     """
-    iso = F.regexp_extract(raw, _ISO, 1)
-    iso_off = F.regexp_extract(raw, _ISO_OFFSET, 1)
-    day = F.regexp_extract(raw, _DAY_FIRST, 1)
-    ts_iso = F.try_to_timestamp(F.when(iso != "", iso).when(iso_off != "", iso_off), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-    ts_day = F.try_to_timestamp(F.when(day != "", day), F.lit("dd/MM/yyyy"))
-    ts = F.coalesce(ts_iso, ts_day).cast("timestamp_ntz")
+    def g(pattern, n):
+        return F.regexp_extract(raw, pattern, n)
+
+    is_iso = raw.rlike(_ISO)
+    is_offset = raw.rlike(_ISO_OFFSET)
+    is_day = raw.rlike(_DAY_FIRST)
+    iso_like = F.when(is_iso | is_offset, F.substring(raw, 1, 19))
+    ts_iso = _wall_clock(F.substring(iso_like, 1, 4), F.substring(iso_like, 6, 2), F.substring(iso_like, 9, 2),
+                         F.substring(iso_like, 12, 2), F.substring(iso_like, 15, 2), F.substring(iso_like, 18, 2))
+    zero = F.lit("0")
+    ts_day = F.when(is_day, _wall_clock(g(_DAY_FIRST, 3), g(_DAY_FIRST, 2), g(_DAY_FIRST, 1), zero, zero, zero))
+    ts = F.coalesce(ts_iso, ts_day)
     form = (
         F.when(raw.isNull(), "missing")
         .when(ts.isNull(), "invalid")
-        .when(iso != "", "iso")
-        .when(iso_off != "", "iso_offset")
+        .when(is_iso, "iso")
+        .when(is_offset, "iso_offset")
         .otherwise("day_first")
     )
     return form, ts

@@ -162,7 +162,8 @@ def test_near_duplicates_against_all_pairs(spark):
 
 def test_time_arithmetic_ignores_session_zone(spark, tables_dir):
     names = ["poll_gaps", "late_polls", "feed_volume_hourly", "time_to_delivery", "stale_pending",
-             "record_schema_drift", "relay_resume_after_stop"]
+             "record_schema_drift", "relay_resume_after_stop", "record_date_parse", "document_payloads",
+             "delivery_latency_quantiles", "court_kind_volume"]
     utc = {n: sorted(map(repr, getattr(jobs, n)(spark, tables_dir).collect())) for n in names}
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
