@@ -31,6 +31,8 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
         else:
             new = new.persist()
         changed = new.join(labels.withColumnRenamed("label", "old"), left).where(F.col("label") != F.col("old")).limit(1).count()
+        if n > 1:
+            labels.unpersist()
         labels = new
         if changed == 0:
             break

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedrelay.operators.partitioning import spread
+from feedrelay.session import shared_dir
 
 SHINGLE_WORDS = 5
 
@@ -74,7 +75,11 @@ def similar_pairs(docs: DataFrame, key_cols: list[str], text_col: str, threshold
     # Filter only after the Python step: a predicate on the shingle column placed before it would
     # be pushed below and copy the shingling into the filter.
     keyed = spread(keyed).withColumn("sig", minhash(F.col("sh"), bands * rows_per_band)).where(
-        F.col("sig").isNotNull()).persist()
+        F.col("sig").isNotNull())
+    # Signatures feed both the banding and the verification; a reliable checkpoint in the shared
+    # folder computes them once and cuts the lineage.
+    shared_dir(keyed.sparkSession)
+    keyed = keyed.checkpoint()
     band_rows = keyed.select("k", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket"))

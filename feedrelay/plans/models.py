@@ -112,7 +112,7 @@ def _kind_pipeline() -> Pipeline:
 def record_type_classifier(polls: DataFrame) -> DataFrame:
     """Predicted document kind (folded Tipo) and confidence for every record, from its title,
     text and court; trained on the labelled records outside the held-out fold."""
-    frame = _kind_frame(polls).persist()
+    frame = _kind_frame(polls)
     labelled = frame.where(F.col("kind").isNotNull() & (fold_of(F.col("feed"), F.col("item_key")) != 0))
     model = _kind_pipeline().fit(labelled)
     labels = model.stages[0].labels
