@@ -11,6 +11,7 @@ from __future__ import annotations
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,10 +49,20 @@ def first_input_values(html: str | None, ids: tuple[str, ...] = FORM_STATE_IDS)
     return [parser.values.get(i, "") for i in ids]
 
 
-_STATE_TYPE = T.StructType([T.StructField(c, T.StringType()) for c in FORM_STATE_COLUMNS])
+def input_values(html: Column, ids: tuple[str, ...] = FORM_STATE_IDS,
+                 names: tuple[str, ...] | None = None) -> Column:
+    """Struct of the values of the first input with each id, fields named ``names`` (the ids
+    themselves by default)."""
+    names = tuple(names or ids)
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
 
+    @F.pandas_udf(schema)
+    def read(pages: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([first_input_values(p, ids) for p in pages], columns=list(names))
 
-@F.pandas_udf(_STATE_TYPE)
-def form_state(pages: pd.Series) -> pd.DataFrame:
-    rows = [first_input_values(p) for p in pages]
-    return pd.DataFrame(rows, columns=list(FORM_STATE_COLUMNS))
+    return read(html)
+
+
+def form_state(html: Column) -> Column:
+    """viewstate, viewstate_generator and event_validation of a login page."""
+    return input_values(html, FORM_STATE_IDS, FORM_STATE_COLUMNS)

@@ -50,9 +50,9 @@ def key_search(doc: Column, needle: str) -> dict[str, Column]:
     }
 
 
-def json_key_search(docs: DataFrame, needle: str = INSERT_OPERATION_KEY) -> DataFrame:
+def json_key_search(docs: DataFrame, needle: str = INSERT_OPERATION_KEY, json_col: str = "doc") -> DataFrame:
     """For each document, the value under the first key containing ``needle`` (two levels)."""
-    r = key_search(F.col("doc"), needle)
+    r = key_search(F.col(json_col), needle)
     return docs.select("doc_id", r["found"].alias("found"), r["matched_key"].alias("matched_key"),
                        r["value_json"].alias("value_json"))
 

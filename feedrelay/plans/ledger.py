@@ -24,13 +24,15 @@ def delivery_failures(ledger: DataFrame) -> DataFrame:
                        J.message_of(F.col("body")).alias("message"))
 
 
-def latest_failure(ledger: DataFrame) -> DataFrame:
+def latest_failure(ledger: DataFrame, by: list[str] | None = None) -> DataFrame:
     """The last rejection in relay order (feed rank, poll_id, pos, attempt_id): the body an
-    overwritten error log would hold. A global aggregate, combined partially per task."""
+    overwritten error log would hold. ``by`` gives one per group (for example per run_id); the
+    default is the single last one. Combined partially per task, so no group is gathered whole."""
+    by = by or []
     rows = ledger.where(F.col("status") >= 400)
     key = F.struct(E.feed_rank(F.col("feed")).alias("r"), "poll_id", "pos", "attempt_id", "feed", "status", "body")
-    last = rows.agg(F.max(key).alias("m"))
-    return last.where(F.col("m").isNotNull()).select(
+    last = rows.groupBy(*by).agg(F.max(key).alias("m"))
+    return last.where(F.col("m").isNotNull()).select(*by,
         F.col("m.attempt_id").alias("attempt_id"), F.col("m.feed").alias("feed"), F.col("m.poll_id").alias("poll_id"),
         F.col("m.pos").alias("pos"), F.col("m.status").alias("status"), F.col("m.body").alias("body"))
 

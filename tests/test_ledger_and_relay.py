@@ -56,3 +56,31 @@ def test_latest_failure_is_last_in_relay_order(spark, tables_dir):
         return
     last = max(rej, key=lambda r: ({"publication": 0, "distribution": 1}[r["feed"]], r["poll_id"], r["pos"], r["attempt_id"]))
     assert len(got) == 1 and got[0].attempt_id == last["attempt_id"] and got[0].body == last["body"]
+
+
+def test_latest_failure_per_run(spark, tables_dir):
+    from feedrelay.plans.ledger import latest_failure
+    from feedrelay.sources.tables import read_table
+    rej = [r for r in brute.rows(tables_dir, "deliveries") if r["status"] is not None and r["status"] >= 400]
+    want = {}
+    for r in rej:
+        k = ({"publication": 0, "distribution": 1}[r["feed"]], r["poll_id"], r["pos"], r["attempt_id"])
+        if r["run_id"] not in want or k > want[r["run_id"]][0]:
+            want[r["run_id"]] = (k, r["attempt_id"])
+    got = {r.run_id: r.attempt_id for r in latest_failure(read_table(spark, tables_dir, "deliveries"), ["run_id"]).collect()}
+    assert got == {run: v[1] for run, v in want.items()}
+
+
+def test_payload_mapping_can_fix_fields(spark, tables_dir):
+    from pyspark.sql import functions as F
+    from feedrelay.operators import envelopes as E
+    from feedrelay.operators import payloads as P
+    from feedrelay.sources.tables import read_table
+    # A fixed test document: constant title and folder, the rest from the record.
+    mapping = {"descricao": lambda v, f: F.lit("Teste"), "handlePasta": lambda v, f: F.lit(1)}
+    items = E.feed_union(read_table(spark, tables_dir, "feed_polls"),
+                         derive={"payload": lambda v, f: P.payload_json(v, f, mapping)})
+    for r in items.select("payload").limit(50).collect():
+        doc = json.loads(r.payload)
+        assert list(doc) == ["descricao", "ativo", "handlePasta", "tipoDocumento", "dataDocumento"]
+        assert doc["descricao"] == "Teste" and doc["handlePasta"] == 1 and doc["ativo"] is True

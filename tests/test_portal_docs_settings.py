@@ -77,3 +77,11 @@ def test_required_fields_and_check(spark, tables_dir):
     checks = {r.environment: (r.deploy_id, r.missing, r.can_run) for r in jobs.relay_settings_check(spark, tables_dir).collect()}
     assert checks == {e: (r["deploy_id"], brute.required_missing(r), brute.required_missing(r) == "")
                       for e, r in current.items()}
+
+
+def test_input_values_with_chosen_ids(spark):
+    from feedrelay.functions.html_form import input_values
+    # Made-up form markup for the test.
+    df = spark.createDataFrame([("<form><input id=token value='t&lt;1'><input id=user></form>",), (None,)], "html string")
+    got = [tuple(r.s) for r in df.select(input_values(df.html, ("token", "user", "absent")).alias("s")).collect()]
+    assert got == [("t<1", "", ""), ("", "", "")]
