@@ -49,3 +49,32 @@ def dense_positions(df: DataFrame, group_keys: list[str], order_col: str, count_
     totals = totals.withColumn("_base", F.coalesce(F.sum("_n").over(glob), F.lit(0))).drop("_n")
     out = b.join(totals, [*group_keys, "_bucket"], "left")
     return out.withColumn("offset", (F.col("_base") + F.col("_in")).cast("long")).drop("_bucket", "_in", "_base")
+
+
+def count_before(events: DataFrame, queries: DataFrame, entity: str, ts: str, key: str,
+                 strict: bool = True, bucket_of=None) -> DataFrame:
+    """For each query row (entity, ts, key): how many event rows of the same entity have a time
+    before the query's (``strict``) or at or before it, as ``n_before``.
+
+    Events and queries are merged and ordered per (entity, day); a running count inside each day
+    plus the counts of the entity's earlier days (one row per day, carried by a window over days)
+    gives the answer, so no window or join spans a whole entity."""
+    bucket_of = bucket_of or (lambda c: F.to_date(c))
+    ev = events.select(entity, F.col(ts).alias("_t"), F.lit(None).cast(queries.schema[key].dataType).alias("_k"),
+                       F.lit(1).alias("_w"))
+    qs = queries.select(entity, F.col(ts).alias("_t"), F.col(key).alias("_k"), F.lit(0).alias("_w"))
+    rows = ev.unionByName(qs).withColumn("_b", bucket_of(F.col("_t")))
+    # At equal times, queries sort before events when equal times must not count, after otherwise.
+    is_event = F.col("_k").isNull()
+    tie = F.when(is_event, F.lit(1 if strict else 0)).otherwise(F.lit(0 if strict else 1))
+    w = Window.partitionBy(entity, "_b").orderBy("_t", tie.alias("_tie")).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_in", F.coalesce(F.sum("_w").over(w), F.lit(0)))
+    days = ev.withColumn("_b", bucket_of(F.col("_t"))).groupBy(entity, "_b").agg(F.count("*").alias("_n"))
+    carry = Window.partitionBy(entity).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # Query days with no events still need the count of all earlier event days.
+    qdays = rows.where(~is_event).select(entity, "_b").distinct()
+    all_days = days.unionByName(qdays.withColumn("_n", F.lit(0)))
+    all_days = all_days.groupBy(entity, "_b").agg(F.sum("_n").alias("_n"))
+    all_days = all_days.withColumn("_before", F.coalesce(F.sum("_n").over(carry), F.lit(0))).drop("_n")
+    out = rows.where(~is_event).join(all_days, [entity, "_b"], "left")
+    return out.select(entity, F.col("_k").alias(key), (F.col("_in") + F.col("_before")).cast("long").alias("n_before"))

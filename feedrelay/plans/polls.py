@@ -169,32 +169,28 @@ def poll_gaps(polls: DataFrame, limit_hours: float = 72.0) -> DataFrame:
 
 
 def late_polls(polls: DataFrame, limit_hours: float = LATE_AFTER_HOURS) -> DataFrame:
-    """Polls landed more than ``limit_hours`` after they were made, with how many later polls of
-    the same account landed before them.
-
-    The overtaking polls are found by a range join: each late poll is expanded to the days between
-    its poll and landing times and joined on (account, day), so no account is compared whole.
+    """Polls landed more than ``limit_hours`` after they were made, with how many other polls of
+    the same account were made after them but landed before them.
+
+    For a late poll p the count is A - B + C over all polls q of its account:
+    A = #(q.landed < p.landed), B = #(q.polled <= p.polled) and
+    C = #(q.polled <= p.polled and q.landed >= p.landed); q = p cancels out. A and B are running
+    counts (``count_before``, split by day), and any q counted in C spans p's whole delay, so it
+    is late itself: C is a join among late polls only, on (account, a day q was in flight).
     """
     per_poll = polls.select("poll_id", "account_id", "feed", "polled_at", "landed_at").dropDuplicates(["poll_id"])
     with_delay = per_poll.withColumn("delay_hours", TM.hours_between(F.col("polled_at"), F.col("landed_at")).cast("double"))
     late = with_delay.where(F.col("delay_hours") > limit_hours)
-    days = late.select(
-        F.col("poll_id").alias("late_id"), "account_id",
-        F.col("polled_at").alias("late_polled"), F.col("landed_at").alias("late_landed"),
-        F.explode(F.sequence(F.to_date("polled_at"), F.to_date("landed_at"))).alias("day"))
-    others = per_poll.select(F.col("poll_id").alias("other_id"), "account_id",
-                             F.col("polled_at").alias("o_polled"), F.col("landed_at").alias("o_landed"))
-    # Polls stamped as landing before they were made cannot be placed by day; they are matched
-    # on the account alone, and are expected to be rare.
-    normal = others.where(F.col("o_polled") <= F.col("o_landed")).withColumn("day", F.to_date("o_polled"))
-    odd = others.where(F.col("o_polled") > F.col("o_landed"))
-    cond = (F.col("o_polled") > F.col("late_polled")) & (F.col("o_landed") < F.col("late_landed"))
-    hits_normal = days.join(normal, ["account_id", "day"]).where(cond).select("late_id", "other_id")
-    hits_odd = late.select(F.col("poll_id").alias("late_id"), "account_id",
-                           F.col("polled_at").alias("late_polled"), F.col("landed_at").alias("late_landed")) \
-        .join(odd, "account_id").where(cond).select("late_id", "other_id")
-    overtaken = hits_normal.unionByName(hits_odd).groupBy("late_id").agg(
-        F.countDistinct("other_id").alias("overtaken"))
-    out = late.join(overtaken, late.poll_id == overtaken.late_id, "left")
+    a = S.count_before(per_poll, late, "account_id", "landed_at", "poll_id", strict=True).withColumnRenamed("n_before", "a")
+    b = S.count_before(per_poll, late, "account_id", "polled_at", "poll_id", strict=False).withColumnRenamed("n_before", "b")
+    spans = late.select(F.col("poll_id").alias("q_id"), "account_id", F.col("polled_at").alias("q_polled"),
+                        F.col("landed_at").alias("q_landed"),
+                        F.explode(F.sequence(F.to_date("polled_at"), F.to_date("landed_at"))).alias("day"))
+    points = late.select("poll_id", "account_id", "polled_at", "landed_at", F.to_date("polled_at").alias("day"))
+    c = points.join(spans, ["account_id", "day"]).where(
+        (F.col("q_polled") <= F.col("polled_at")) & (F.col("q_landed") >= F.col("landed_at"))
+    ).groupBy("poll_id").agg(F.countDistinct("q_id").alias("c"))
+    out = late.join(a.drop("account_id"), "poll_id").join(b.drop("account_id"), "poll_id").join(c, "poll_id", "left")
+    overtaken = F.col("a") - F.col("b") + F.coalesce(F.col("c"), F.lit(0))
     return out.select("poll_id", "account_id", "feed", "polled_at", "landed_at", "delay_hours",
-                      F.coalesce("overtaken", F.lit(0)).cast("long").alias("overtaken"))
+                      overtaken.cast("long").alias("overtaken"))

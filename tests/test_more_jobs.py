@@ -171,3 +171,23 @@ def test_time_arithmetic_ignores_session_zone(spark, tables_dir):
             assert sorted(map(repr, getattr(jobs, n)(spark, tables_dir).collect())) == utc[n], n
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_late_polls_with_odd_clocks(spark):
+    import datetime as dt
+    from feedrelay.plans.polls import late_polls
+    t = dt.datetime(2026, 3, 1)
+    h = dt.timedelta(hours=1)
+    # Made-up polls of one account: two late ones, ties in time, and one stamped as landing
+    # before it was made.
+    rows = [(1, 7, "publication", t, t + 50 * h), (2, 7, "publication", t + h, t + 2 * h),
+            (3, 7, "publication", t + h, t + 50 * h), (4, 7, "publication", t + 3 * h, t + 49 * h),
+            (5, 7, "publication", t + 5 * h, t + 4 * h), (6, 7, "publication", t - h, t + 60 * h),
+            (7, 7, "publication", t + 60 * h, t + 61 * h), (8, 8, "distribution", t, t + 30 * h)]
+    df = spark.createDataFrame(rows, "poll_id long, account_id long, feed string, polled_at timestamp_ntz, landed_at timestamp_ntz")
+    got = {r.poll_id: r.overtaken for r in late_polls(df).collect()}
+    want = {}
+    for p in rows:
+        if (p[4] - p[3]).total_seconds() > 24 * 3600:
+            want[p[0]] = sum(1 for q in rows if q[1] == p[1] and q[0] != p[0] and q[3] > p[3] and q[4] < p[4])
+    assert got == want
