@@ -26,10 +26,11 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
         proposed = e.join(right_labels, right).groupBy(left).agg(F.min("rl").alias("nl"))
         new = labels.join(proposed, left, "left").select(
             left, F.least(F.col("label"), F.coalesce("nl", F.col("label"))).alias("label"))
+        new = new.persist()
         if n % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.persist()
+            # Written once from the cached round; later rounds read the checkpoint, not the lineage.
+            cached, new = new, new.checkpoint()
+            cached.unpersist()
         changed = new.join(labels.withColumnRenamed("label", "old"), left).where(F.col("label") != F.col("old")).limit(1).count()
         if n > 1:
             labels.unpersist()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedrelay.operators.partitioning import spread
-from feedrelay.session import shared_dir
+from feedrelay.session import new_work_path
 
 SHINGLE_WORDS = 5
 
@@ -78,8 +78,12 @@ def similar_pairs(docs: DataFrame, key_cols: list[str], text_col: str, threshold
         F.col("sig").isNotNull())
     # Signatures feed both the banding and the verification; a reliable checkpoint in the shared
     # folder computes them once and cuts the lineage.
-    shared_dir(keyed.sparkSession)
-    keyed = keyed.checkpoint()
+    # Signatures feed both the banding and the verification: they are written once as a table in
+    # the shared folder and read back, which also cuts the lineage.
+    spark = keyed.sparkSession
+    path = new_work_path(spark, "minhash-signatures")
+    keyed.write.parquet(path)
+    keyed = spark.read.parquet(path)
     band_rows = keyed.select("k", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket"))
