@@ -13,7 +13,9 @@ def spread(df: DataFrame) -> DataFrame:
     as they are, so large tables are never reshuffled before parsing."""
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a remote (Spark Connect) session exposes no partition counts
+        return df
+    return df.repartition(cores) if splits < cores else df
