@@ -67,6 +67,16 @@ def delivered_records(ledger: DataFrame) -> DataFrame:
     return ledger.where(delivered(F.col("status"))).select(*RECORD).distinct()
 
 
+def delivered_among(ledger: DataFrame, keys: DataFrame) -> DataFrame:
+    """Delivered (feed, item_key) restricted to ``keys`` (a small set, such as one micro-batch).
+
+    The ledger side is only filtered and semi-joined: when ``keys`` is small enough the planner
+    broadcasts it (its size is checked at run time), so the ledger is scanned once and never
+    shuffled."""
+    rows = ledger.where(delivered(F.col("status"))).select(*RECORD)
+    return rows.join(keys.select(*RECORD), RECORD, "left_semi").distinct()
+
+
 def attempted_records(ledger: DataFrame) -> DataFrame:
     return ledger.select(*RECORD).distinct()
 

@@ -38,7 +38,7 @@ def start_relay_stream(spark: SparkSession, landing_dir: str, ledger_path: str,
     def relay_batch(batch: DataFrame, epoch_id: int) -> None:
         run_id = run_id_base + epoch_id
         ledger = read_ledger(spark, ledger_path)
-        plan = RL.send_plan(batch, ledger, with_record_fields=True)
+        plan = RL.send_plan(batch, ledger, with_record_fields=True, small_batch=True)
         D.deliver(plan, targets.document_url, run_id, transport_factory, auth_header).write.mode(
             "append").parquet(ledger_path)
         written = read_ledger(spark, ledger_path)

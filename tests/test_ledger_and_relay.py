@@ -84,3 +84,11 @@ def test_payload_mapping_can_fix_fields(spark, tables_dir):
         doc = json.loads(r.payload)
         assert list(doc) == ["descricao", "ativo", "handlePasta", "tipoDocumento", "dataDocumento"]
         assert doc["descricao"] == "Teste" and doc["handlePasta"] == 1 and doc["ativo"] is True
+
+
+def test_small_batch_lookup_gives_the_same_plan(spark, tables_dir):
+    from feedrelay.plans.relay import send_plan
+    from feedrelay.sources.tables import read_table
+    polls, led = read_table(spark, tables_dir, "feed_polls"), read_table(spark, tables_dir, "deliveries")
+    assert sorted(map(repr, send_plan(polls, led, small_batch=True).collect())) == \
+        sorted(map(repr, send_plan(polls, led).collect()))
