@@ -234,3 +234,31 @@ SELECT run_id, feed, count(*) AS attempts, count(DISTINCT item_key) AS records,
        min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at
 FROM a GROUP BY run_id, feed
 """
+
+FAILURE_RATE_BY_FOLDER_SQL = """
+WITH a AS (SELECT DISTINCT * FROM deliveries),
+r AS (SELECT folder_id, feed, item_key, count(*) AS n,
+             count(*) FILTER (WHERE status IS NULL OR status >= 400) AS f,
+             coalesce(bool_or(status < 400), false) AS ok
+      FROM a GROUP BY folder_id, feed, item_key)
+SELECT folder_id, sum(n) AS attempts, sum(f) AS failed, CAST(sum(f) AS DOUBLE) / sum(n) AS failure_rate,
+       count(*) AS records, count(*) FILTER (WHERE NOT ok) AS undelivered
+FROM r GROUP BY folder_id HAVING sum(n) >= 20
+"""
+
+LATEST_FAILURE_SQL = """
+SELECT attempt_id, feed, poll_id, pos, status, body FROM deliveries
+WHERE status >= 400
+ORDER BY CASE feed WHEN 'publication' THEN 0 WHEN 'distribution' THEN 1 END DESC, poll_id DESC, pos DESC,
+         attempt_id DESC
+LIMIT 1
+"""
+
+ACK_BATCHES_SQL = """
+WITH d AS (SELECT poll_id, item_key, min(pos) AS pos FROM deliveries
+           WHERE feed = 'publication' AND status < 400 GROUP BY poll_id, item_key)
+SELECT poll_id, CAST(count(*) AS INTEGER) AS id_count,
+       '{"Ids":[' || string_agg(CAST(CAST(item_key AS DECIMAL(38,0)) AS VARCHAR), ',' ORDER BY pos, item_key) || ']}'
+         AS message
+FROM d GROUP BY poll_id
+"""

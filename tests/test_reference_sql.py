@@ -19,6 +19,9 @@ CASES = {
     "delivery_success_rate_daily": (jobs.delivery_success_rate_daily, LG.DELIVERY_SUCCESS_RATE_DAILY_SQL),
     "ack_cases": (jobs.ack_cases, LG.ACK_CASES_SQL),
     "relay_run_summary": (jobs.relay_run_summary, LG.RELAY_RUN_SUMMARY_SQL),
+    "failure_rate_by_folder": (jobs.failure_rate_by_folder, LG.FAILURE_RATE_BY_FOLDER_SQL),
+    "latest_failure": (jobs.latest_failure, LG.LATEST_FAILURE_SQL),
+    "ack_batches": (jobs.ack_batches, LG.ACK_BATCHES_SQL),
     "required_fields": (jobs.required_fields, ST.REQUIRED_FIELDS_SQL),
     "relay_settings_check": (jobs.relay_settings_check, ST.RELAY_SETTINGS_CHECK_SQL),
 }
