@@ -143,3 +143,4 @@ def record_type_classifier(spark, tables_dir):
 
 
 def relay_run_summary(spark, tables_dir): return LG.relay_run_summary(_t(spark, tables_dir, "deliveries"))
+def case_delivery_status(spark, tables_dir): return RR.case_delivery_status(*_pd(spark, tables_dir))

@@ -256,3 +256,15 @@ def account_activity_summary(accounts: DataFrame, polls: DataFrame, ledger: Data
         .join(replies, "account_id", "left").join(pg, "account_id", "left")
     return out.select("account_id", "feed", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                               for c in ("polls", "records", "delivered", "replies", "pages")])
+
+
+def case_delivery_status(polls: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per case (digits of the case number of each record's latest version): its records and how
+    many are delivered, rejected, unanswered or never attempted, so a case can be acknowledged
+    or chased as a whole."""
+    v = _case_records(polls).select(*L.RECORD, "case_key")
+    st = L.record_state(ledger).select(*L.RECORD, L.state_label(F.col("delivered"), F.col("rejected")).alias("state"))
+    j = v.join(st, L.RECORD, "left").withColumn("state", F.coalesce("state", F.lit("unattempted")))
+    return j.groupBy("case_key").agg(
+        F.count("*").alias("records"),
+        *[F.count(F.when(F.col("state") == s, 1)).alias(s) for s in ("delivered", "rejected", "no_reply", "unattempted")])

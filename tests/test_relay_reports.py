@@ -279,3 +279,20 @@ def test_ack_coverage(spark, tables_dir):
         per[r["feed"]][k] = per[r["feed"]].get(k, False) or cov
     got = {r.feed: (r.delivered_records, r.covered, r.uncovered) for r in jobs.ack_coverage(spark, tables_dir).collect()}
     assert got == {f: (len(v), sum(v.values()), len(v) - sum(v.values())) for f, v in per.items()}
+
+
+def test_case_delivery_status(spark, tables_dir):
+    latest = B.latest(tables_dir)
+    state = brute.record_state(tables_dir)
+    want = defaultdict(Counter)
+    for k, i in latest.items():
+        ck = B.case_key(B._s(i["item"], "NumeroProcesso"))
+        if not ck:
+            continue
+        s = state.get(k)
+        label = "unattempted" if s is None else "delivered" if s["delivered"] else "rejected" if s["rejected"] else "no_reply"
+        want[ck]["records"] += 1
+        want[ck][label] += 1
+    got = {r.case_key: Counter({c: r[c] for c in ("records", "delivered", "rejected", "no_reply", "unattempted") if r[c]})
+           for r in jobs.case_delivery_status(spark, tables_dir).collect()}
+    assert got == dict(want)
