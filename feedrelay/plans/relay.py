@@ -31,13 +31,14 @@ def _first_copies(items: DataFrame, extra: list[str]) -> DataFrame:
     return first.select(*L.RECORD, *[F.col(f"_f.{c}").alias(c) for c in ["poll_id", "pos", *extra]])
 
 
-def send_plan(polls: DataFrame, ledger: DataFrame, with_record_fields: bool = False,
-              small_batch: bool = False) -> DataFrame:
+def send_plan(polls: DataFrame, ledger: DataFrame | None, with_record_fields: bool = False,
+              small_batch: bool = False, delivered_lookup=None) -> DataFrame:
     """Records not yet delivered, each once from its first copy by (poll_id, pos), with payload
     and idempotency key. Repeated landings and landing order do not change the plan.
     ``with_record_fields`` adds case_no and folder_id, which the ledger keeps for acknowledgements.
     ``small_batch`` (a micro-batch against a large ledger) looks up only the batch's records in
-    the ledger instead of collecting every delivered key."""
+    the ledger instead of collecting every delivered key. ``delivered_lookup`` (a function from
+    record keys to the delivered ones, such as a delivered-key index) replaces the ledger."""
     derive = {"payload": P.payload_json}
     extra = ["payload"]
     if with_record_fields:
@@ -45,7 +46,10 @@ def send_plan(polls: DataFrame, ledger: DataFrame, with_record_fields: bool = Fa
         extra += ["case_no", "folder_id"]
     items = E.feed_union(polls, dedup=False, derive=derive)
     firsts = _first_copies(items, extra)
-    done = L.delivered_among(ledger, firsts) if small_batch else L.delivered_records(ledger)
+    if delivered_lookup is not None:
+        done = delivered_lookup(firsts.select(*L.RECORD))
+    else:
+        done = L.delivered_among(ledger, firsts) if small_batch else L.delivered_records(ledger)
     todo = firsts.join(done, L.RECORD, "left_anti")
     todo = todo.withColumn("idempotency_key", idempotency_key(F.col("feed"), F.col("item_key")))
     return todo.select(*SEND_COLUMNS, *(["case_no", "folder_id"] if with_record_fields else []))

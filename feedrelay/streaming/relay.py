@@ -18,6 +18,7 @@ from feedrelay.operators import delivery as D
 from feedrelay.plans import relay as RL
 from feedrelay.plans.relay_run import RelayTargets, _acks_touched, read_ledger
 from feedrelay.sources.tables import FEED_POLLS
+from feedrelay.streaming.delivered_index import DeliveredIndex
 
 
 def poll_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,16 +33,27 @@ def start_relay_stream(spark: SparkSession, landing_dir: str, ledger_path: str,
                        checkpoint_dir: str, targets: RelayTargets,
                        transport_factory: Callable[[], D.Transport], auth_header: Callable[[], str],
                        basic_auth: Callable[[str], str], run_id_base: int = 1 << 40,
-                       max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the relay stream; returns the StreamingQuery."""
+                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       delivered_index_path: str | None = None):
+    """Start the relay stream; returns the StreamingQuery.
+
+    With ``delivered_index_path`` each micro-batch looks its records up in a bucketed index of
+    delivered keys kept beside the ledger, instead of scanning the ledger."""
+    index = DeliveredIndex(spark, delivered_index_path) if delivered_index_path else None
 
     def relay_batch(batch: DataFrame, epoch_id: int) -> None:
         run_id = run_id_base + epoch_id
         ledger = read_ledger(spark, ledger_path)
-        plan = RL.send_plan(batch, ledger, with_record_fields=True, small_batch=True)
+        if index is not None:
+            index.catch_up(ledger)
+            plan = RL.send_plan(batch, None, with_record_fields=True, delivered_lookup=index.lookup)
+        else:
+            plan = RL.send_plan(batch, ledger, with_record_fields=True, small_batch=True)
         D.deliver(plan, targets.document_url, run_id, transport_factory, auth_header).write.mode(
             "append").parquet(ledger_path)
         written = read_ledger(spark, ledger_path)
+        if index is not None:
+            index.catch_up(written)
         acks = A.ack_dispatch(written).join(_acks_touched(written.where(F.col("run_id") == run_id)),
                                            ["feed", "ack_key"], "left_semi")
         D.send_acks(acks, targets.ack_endpoints, transport_factory, basic_auth).write.mode(

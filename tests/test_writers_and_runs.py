@@ -110,3 +110,23 @@ def test_relay_refuses_missing_settings(spark, tables_dir):
     with pytest.raises(RR.MissingSettings):
         RR.run_relay(spark, read_table(spark, tables_dir, "feed_polls"), f"{_tmp()}/l", f"{_tmp()}/a", 1, TARGETS,
                      _stub, lambda: "Bearer t", lambda feed: "Basic t", settings=settings, environment="test")
+
+
+def test_delivered_index_catches_up_from_the_ledger(spark):
+    from feedrelay.streaming.delivered_index import DeliveredIndex
+    schema = "run_id long, feed string, item_key string, status int"
+    # Made-up ledger rows: two runs, then a third run written before the index was updated.
+    first = spark.createDataFrame([(1, "publication", "1", 201), (1, "publication", "2", 500),
+                                   (2, "distribution", "3", None), (2, "distribution", "4", 200)], schema)
+    third = spark.createDataFrame([(3, "publication", "2", 201)], schema)
+    keys = spark.createDataFrame([("publication", "1"), ("publication", "2"), ("distribution", "4"),
+                                  ("distribution", "9")], "feed string, item_key string")
+    index = DeliveredIndex(spark, f"{_tmp()}/delivered", buckets=4)
+    assert index.lookup(keys).count() == 0
+    index.catch_up(first)
+    assert {tuple(r) for r in index.lookup(keys).collect()} == {("publication", "1"), ("distribution", "4")}
+    index.catch_up(first)
+    index.catch_up(first.unionByName(third))
+    assert index.last_run() == 3
+    assert {tuple(r) for r in index.lookup(keys).collect()} == {("publication", "1"), ("publication", "2"),
+                                                                ("distribution", "4")}
