@@ -191,3 +191,43 @@ def test_late_polls_with_odd_clocks(spark):
         if (p[4] - p[3]).total_seconds() > 24 * 3600:
             want[p[0]] = sum(1 for q in rows if q[1] == p[1] and q[0] != p[0] and q[3] > p[3] and q[4] < p[4])
     assert got == want
+
+
+def test_record_text_search(spark, tables_dir):
+    term = B.fold("audiência")
+    want = {}
+    for k, i in B.latest(tables_dir).items():
+        title = B.fold(B._s(i["item"], "Descricao") or "")
+        text = B.fold(B._s(i["item"], "Texto") or "")
+        if term in title or term in text:
+            want[k] = (term in title, term in text, text.count(term))
+    got = {(r.feed, r.item_key): (r.in_title, r.in_text, r.occurrences)
+           for r in jobs.record_text_search(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_poll_body_sizes_and_counts(spark, tables_dir):
+    outs = B.outcomes_by_poll(tables_dir)
+    per = {}
+    for p in brute.distinct_polls(tables_dir):
+        key = (p["feed"], outs[p["poll_id"]][3])
+        e = per.setdefault(key, [0, []])
+        e[0] += 1
+        if p["body"] is not None:
+            e[1].append(len(p["body"].encode("utf-8")))
+    got = {(r.feed, r.outcome): (r.polls, r.with_body, r.total_bytes, r.max_bytes,
+                                 None if r.avg_bytes is None else round(r.avg_bytes, 6))
+           for r in jobs.poll_body_sizes(spark, tables_dir).collect()}
+    assert got == {k: (n, len(b), sum(b) if b else None, max(b) if b else None,
+                       round(sum(b) / len(b), 6) if b else None) for k, (n, b) in per.items()}
+    counts = {}
+    for pid, feed, status, outcome, n in outs.values():
+        c = counts.setdefault(feed, [0, 0, 0, 0, 0])
+        c[0] += 1
+        c[1] += outcome == "ok"
+        c[2] += outcome == "ok" and n == 0
+        c[3] += n
+        c[4] = max(c[4], n)
+    got = {r.feed: [r.polls, r.ok_polls, r.empty_polls, r.records, r.max_records]
+           for r in jobs.poll_item_counts(spark, tables_dir).collect()}
+    assert got == counts
