@@ -231,3 +231,29 @@ def test_poll_body_sizes_and_counts(spark, tables_dir):
     got = {r.feed: [r.polls, r.ok_polls, r.empty_polls, r.records, r.max_records]
            for r in jobs.poll_item_counts(spark, tables_dir).collect()}
     assert got == counts
+
+
+def test_record_validation_quarantine_reasons(spark, tables_dir):
+    def missing(el):
+        if not isinstance(el, dict):
+            return ["Id", "NumeroProcesso", "Pasta", "Data"]
+        out = []
+        for k in ("Id", "NumeroProcesso", "Pasta", "Data"):
+            v = el.get(k)
+            if k in ("Id", "Pasta"):
+                ok = isinstance(v, int) and not isinstance(v, bool)
+            else:
+                ok = k in el and v is not None and v != ""
+            if not ok:
+                out.append(k)
+        return out
+    want = {(i["feed"], i["poll_id"], i["pos"]): ", ".join(missing(i["item"])) for i in brute.items(tables_dir)}
+    got = {(r.feed, r.poll_id, r.pos): r.missing for r in jobs.record_validation_quarantine(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_ack_dispatch_is_both_feeds(spark, tables_dir):
+    got = {(r.feed, r.ack_key): json.loads(r.message) for r in jobs.ack_dispatch(spark, tables_dir).collect()}
+    want = {("publication", str(p)): m for p, (_, m) in brute.ack_batches(tables_dir).items()}
+    want.update({("distribution", c): {"NumeroProcesso": c} for c in brute.ack_cases(tables_dir)})
+    assert got == want
