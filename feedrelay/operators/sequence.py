@@ -38,17 +38,21 @@ def dense_positions(df: DataFrame, group_keys: list[str], order_col: str, count_
                     bucket_width: int = 1 << 16) -> DataFrame:
     """Running offset of each row in the order (group_keys..., order_col), weighting each row by
     ``count_col``: ``offset`` is the sum of counts of all rows before it. Rows are bucketed by
-    ``order_col div bucket_width`` so the only global step runs over one row per bucket."""
+    ``order_col div bucket_width`` so the only global step runs over one row per bucket.
+
+    One window pass gives both the offset inside the bucket and the bucket total; the bucket
+    totals are read from that same pass, so the input is evaluated once."""
     b = df.withColumn("_bucket", F.expr(f"{order_col} div {bucket_width}"))
-    in_bucket = Window.partitionBy(*group_keys, "_bucket").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, -1)
-    b = b.withColumn("_in", F.coalesce(F.sum(count_col).over(in_bucket), F.lit(0)))
-    totals = b.groupBy(*group_keys, "_bucket").agg(F.sum(count_col).alias("_n"))
+    part = Window.partitionBy(*group_keys, "_bucket")
+    in_bucket = part.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_in", F.coalesce(F.sum(count_col).over(in_bucket), F.lit(0))) \
+        .withColumn("_n", F.sum(count_col).over(part))
+    totals = b.select(*group_keys, "_bucket", "_n").distinct()
     # One row per bucket: a single ordered pass is small even for very large tables.
     glob = Window.orderBy(*group_keys, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_base", F.coalesce(F.sum("_n").over(glob), F.lit(0))).drop("_n")
     out = b.join(totals, [*group_keys, "_bucket"], "left")
-    return out.withColumn("offset", (F.col("_base") + F.col("_in")).cast("long")).drop("_bucket", "_in", "_base")
+    return out.withColumn("offset", (F.col("_base") + F.col("_in")).cast("long")).drop("_bucket", "_in", "_n", "_base")
 
 
 def count_before(events: DataFrame, queries: DataFrame, entity: str, ts: str, key: str,
