@@ -262,3 +262,11 @@ SELECT poll_id, CAST(count(*) AS INTEGER) AS id_count,
          AS message
 FROM d GROUP BY poll_id
 """
+
+DELIVERY_FAILURES_SQL = """
+WITH a AS (SELECT DISTINCT * FROM deliveries WHERE status IS NULL OR status >= 400)
+SELECT attempt_id, feed, poll_id, pos, item_key, status, body, error,
+       CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.Message') = 'VARCHAR'
+            THEN json_extract_string(body, '$.Message') END AS message
+FROM a
+"""

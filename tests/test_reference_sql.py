@@ -22,6 +22,7 @@ CASES = {
     "failure_rate_by_folder": (jobs.failure_rate_by_folder, LG.FAILURE_RATE_BY_FOLDER_SQL),
     "latest_failure": (jobs.latest_failure, LG.LATEST_FAILURE_SQL),
     "ack_batches": (jobs.ack_batches, LG.ACK_BATCHES_SQL),
+    "delivery_failures": (jobs.delivery_failures, LG.DELIVERY_FAILURES_SQL),
     "required_fields": (jobs.required_fields, ST.REQUIRED_FIELDS_SQL),
     "relay_settings_check": (jobs.relay_settings_check, ST.RELAY_SETTINGS_CHECK_SQL),
 }
