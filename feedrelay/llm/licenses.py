@@ -12,6 +12,7 @@ Defined cases: null and empty texts have no words and no labels. Rows that repea
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -145,19 +146,20 @@ class LicenseScanner:
 def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """For each document (doc_id, text): ``n_words``, ``phrases`` and ``notices``, the last two as
     lists of (label, first word, last word, share of the notice covered)."""
-    def scan(batches):
+    span = "array<struct<label string, first_word bigint, last_word bigint, cover double>>"
+
+    @F.pandas_udf(f"n_words bigint, phrases {span}, notices {span}")
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scanner = LicenseScanner(phrases, templates)
-        for batch in batches:
-            found = [scanner.scan(text) for text in batch["text"]]
+        for texts in batches:
+            found = [scanner.scan(text) for text in texts]
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_words": [n for n, _, _ in found],
+                "n_words": [n for n, _, _ in found],
                 "phrases": [[{"label": label, "first_word": a, "last_word": b, "cover": 1.0} for a, b, label in p] for _, p, _ in found],
                 "notices": [[{"label": label, "first_word": a, "last_word": b, "cover": c} for label, (c, a, b) in n.items()]
-                            for _, _, n in found]})
+                            for _, _, n in found]}, columns=["n_words", "phrases", "notices"])
 
-    span = "array<struct<label string, first_word bigint, last_word bigint, cover double>>"
-    return docs.select("doc_id", utf8(F.col("text")).alias("text")).mapInPandas(
-        scan, f"doc_id bigint, n_words bigint, phrases {span}, notices {span}")
+    return docs.select("doc_id", scan(utf8(F.col("text"))).alias("found")).select("doc_id", "found.*")
 
 
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

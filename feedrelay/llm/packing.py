@@ -61,19 +61,18 @@ def token_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
 def token_pieces(docs: DataFrame, rank_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces (doc_id, piece, start, length, ids_crc32) of each document (doc_id, text). Only
     documents longer than ``capacity`` have several; all but their first are of that length."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(ids: np.ndarray) -> list[dict[str, int]]:
+        ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
+        return [{"piece": k, "start": start, "length": end - start, "ids_crc32": zlib.crc32(ids[start:end].tobytes())}
+                for k, (start, end) in enumerate(zip([0, *ends], ends))]
+
+    @F.pandas_udf("array<struct<piece int, start bigint, length bigint, ids_crc32 bigint>>")
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = encoder(rank_file)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = token_ids(encoding, text)
-                start, end = 0, len(ids) % capacity or capacity
-                for piece in range(-(-len(ids) // capacity)):
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
-                    start, end = end, end + capacity
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+        for texts in batches:
+            yield pd.Series([pieces(token_ids(encoding, text)) for text in texts], dtype=object)
 
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
+    return docs.select("doc_id", F.explode(cut("text")).alias("cut")).select("doc_id", "cut.*")
 
 
 def best_fit(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> np.ndarray:
@@ -120,17 +119,17 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # one row per length
     plan = best_fit(counts, capacity)
 
-    def place(batches):
-        keys = plan[:, 0] << 44 | plan[:, 1]
-        order = np.argsort(keys)
-        rows, keys = plan[order], keys[order]
-        for batch in batches:
-            length, rank = batch["length"].to_numpy(), batch.pop("rank").to_numpy()
-            _, first_rank, first, each, offset = rows[np.searchsorted(keys, length << 44 | rank, "right") - 1].T
-            yield batch.assign(sequence_id=first + (rank - first_rank) // each, offset=offset + (rank - first_rank) % each * length)
-
-    columns = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
-    return ranked(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "rank").mapInPandas(place, columns)
+    plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
+
+    @F.pandas_udf("sequence_id bigint, offset bigint")
+    def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
+        length, rank = lengths.to_numpy(), ranks.to_numpy()
+        rows = np.searchsorted(plan[:, 0] << 44 | plan[:, 1], length << 44 | rank, "right") - 1
+        _, first_rank, first, each, offset = plan[rows].T
+        return pd.DataFrame({"sequence_id": first + (rank - first_rank) // each, "offset": offset + (rank - first_rank) % each * length})
+
+    return ranked(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", place("length", "rank").alias("place")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "place.*")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,12 +55,11 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, bits) of each document (doc_id, text)."""
-    def each(batches):
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "bits": np.array([fingerprint(t, shingle_words) for t in batch["text"]], np.int64)})
+    @F.pandas_udf("bigint")
+    def bits(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", utf8(F.col("text")).alias("text")).mapInPandas(each, "doc_id bigint, bits bigint")
+    return docs.select("doc_id", bits(utf8(F.col("text"))).alias("bits"))
 
 
 def close_links(prints: DataFrame) -> DataFrame:
@@ -86,10 +85,10 @@ def close_links(prints: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for each document (doc_id, text): the fingerprint as 16
-    hexadecimal digits and the least doc_id that its links reach."""
+    hexadecimal digits and the least doc_id that its links reach. Rows without a doc_id are nobody's least."""
     prints = keep(fingerprints(docs, shingle_words), "simhash-fingerprints")
     first = prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id"))
-    components = connected_components(close_links(first), "a", "b")
+    components = connected_components(close_links(first.where("doc_id IS NOT NULL")), "a", "b")
     groups = first.join(components, first["doc_id"] == components["node"], "left").select(
         "bits", F.coalesce("component", "doc_id").alias("component_id"))
     return prints.join(groups, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
