@@ -26,8 +26,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedrelay.llm.tables import corpus_table, keep
+from feedrelay.llm.tables import corpus_table, keep, struct_of
 
 #: Neighbours that each vector keeps; rounds of introductions.
 DEGREE, ROUNDS = 24, 3
@@ -36,7 +37,7 @@ ARRANGEMENTS, BLOCK = 4, 1024
 #: Vectors on a query's list while it walks, how many of them it visits in a step, and how many are
 #: scored exactly in the end.
 LIST, STEP, RESCORED = 300, 60, 40
-FOUND = "near array<bigint>, scores array<float>"
+IDS, SCORES = T.ArrayType(T.LongType()), T.ArrayType(T.FloatType())
 
 
 def _unit(vector: np.ndarray | None) -> np.ndarray | None:
@@ -48,7 +49,7 @@ def _unit(vector: np.ndarray | None) -> np.ndarray | None:
     return values / length if np.isfinite(length) and length > 0 else None
 
 
-@F.pandas_udf("code binary, digest binary")
+@F.pandas_udf(struct_of(code=T.BinaryType(), digest=T.BinaryType()))
 def _encoded(vectors: pd.Series) -> pd.DataFrame:
     """A vector's direction at one byte a component after a scale of four, and a digest of it all."""
     rows = []
@@ -99,10 +100,10 @@ def _arranged(nodes: DataFrame, seed: int, count: int) -> DataFrame:
 
     placed = nodes.withColumn("place", place("code"))
     return placed.repartitionByRange(max(1, count // (4 * BLOCK)), "place").sortWithinPartitions("place").select("id", "code").mapInPandas(
-        neighbours, f"id bigint, {FOUND}")
+        neighbours, struct_of(id=T.LongType(), near=IDS, scores=SCORES))
 
 
-@F.pandas_udf(FOUND)
+@F.pandas_udf(struct_of(near=IDS, scores=SCORES))
 def _nearest(near: pd.Series, scores: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([_best(n, s, DEGREE) for n, s in zip(near, scores)], columns=["near", "scores"])
 
@@ -128,7 +129,7 @@ def _circles(graph: DataFrame, nodes: DataFrame) -> DataFrame:
         "id", F.col("all.to").alias("members"), F.col("all.code").alias("codes"))
 
 
-@F.pandas_udf("array<struct<id bigint, near array<bigint>, scores array<float>>>")
+@F.pandas_udf(T.ArrayType(struct_of(id=T.LongType(), near=IDS, scores=SCORES)))
 def _introduced(members: pd.Series, codes: pd.Series) -> pd.Series:
     """For each member of a circle, the members nearest to it."""
     result = []
@@ -154,12 +155,12 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     return keep(_circles(graph, nodes), "neighbour-circles")
 
 
-@F.pandas_udf("array<float>")
+@F.pandas_udf(SCORES)
 def _seen(code: pd.Series, codes: pd.Series) -> pd.Series:
     return pd.Series([_decoded(around) @ _decoded([own])[0] for own, around in zip(code, codes)], dtype=object)
 
 
-@F.pandas_udf(f"{FOUND}, visited array<bigint>, step array<bigint>")
+@F.pandas_udf(struct_of(near=IDS, scores=SCORES, visited=IDS, step=IDS))
 def _next_step(near: pd.Series, scores: pd.Series, visited: pd.Series) -> pd.DataFrame:
     """A query's new list, and the nearest vectors on it that it hasn't visited."""
     rows = []
@@ -184,7 +185,7 @@ def search(queries: DataFrame, circles: DataFrame) -> DataFrame:
     return now.select("id", "near")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _cosine(one: pd.Series, other: pd.Series) -> pd.Series:
     return pd.Series([float(_unit(a) @ _unit(b)) for a, b in zip(one, other)], dtype="float64")
 

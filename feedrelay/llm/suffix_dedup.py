@@ -12,8 +12,9 @@ construction, only a sample of them is sorted and the others follow from it:
    that chose it. Triples are sorted by core and named, and neighbours are compared. Since strings
    are compared to 50 bytes only and a triple spans them, equal names settle all of its strings,
    and there is nothing left for a recursion on names to order.
-3. Merge. Where triples share a core but not the name, a match begins or ends inside them. There
-   every string of 50 bytes is compared by itself.
+3. Merge. Where triples share a core but not the name, a match may begin or end inside them. If
+   the core goes on alike for 13 bytes to one side at least, as it must in a match, every string
+   of 50 bytes there is compared by itself.
 
 A task sends each triple once, and for a core that many different triples share only two of them,
 so a passage that a third of all documents hold arrives once from each batch of documents.
@@ -33,8 +34,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedrelay.llm.tables import corpus_table, keep, utf8
+from feedrelay.llm.tables import corpus_table, keep, struct_of, utf8
 
 #: Length of the strings compared, and of the cores that samples are chosen by.
 MATCH_BYTES, CORE_BYTES = 50, 24
@@ -91,19 +93,26 @@ def triples(text: bytes) -> Iterator[np.ndarray]:
         sums = np.r_[np.uint64(0), np.cumsum(core * _STEPS[:len(core)])]
         name = (sums[first + count + MATCH_BYTES - CORE_BYTES] - sums[first]) * _BACK[first]
         name = (name ^ (name >> np.uint64(32))) * _K[0] + count.astype(np.uint64)
-        yield np.stack([core[place[first]].view(np.int64), name.view(np.int64), first + at, count])
+        name ^= name >> np.uint64(29)
+        # Upper half: the whole triple. Lower half: how the core goes on to the left and to the right,
+        # where a string of the triple reaches so far.
+        sample, half = place[first], (MATCH_BYTES - CORE_BYTES) // 2
+        left = np.where(sample - half >= first, core[np.maximum(sample - half, 0)], name * _K[1]) >> np.uint64(48)
+        right = np.where(sample + half < first + count + 2 * half, core[np.minimum(sample + half, len(core) - 1)], name * _K[2]) >> np.uint64(48)
+        name = (name >> np.uint64(32) << np.uint64(32)) | (left << np.uint64(16)) | right
+        yield np.stack([core[sample].view(np.int64), name.view(np.int64), first + at, count])
 
 
 def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The triples of each batch of (doc_id, text), with what the batch itself tells of them."""
-    columns = ["key", "name", "first", "strings", "doc_id"]
+    """The triples of each batch of (doc_id, text), with what the batch itself tells of them: ``about``
+    holds the strings' number, what is known, and whether the triple is news to other batches."""
     for batch in batches:
         found = [np.vstack([rows, np.full(rows.shape[1], doc_id)]) for doc_id, text in zip(batch["doc_id"], batch["text"]) for rows in triples(text)]
         if not found:
             continue
         rows = np.hstack(found)
-        rows = rows[:, np.lexsort((rows[4], rows[1], rows[0]))]
-        core, name, _, _, doc = rows
+        order = np.lexsort((rows[4], rows[1], rows[0]))
+        core, name, first, strings, doc = rows[:, order]
         new_core, new_name = (np.r_[True, x[1:] != x[:-1]] for x in (core, name))
         new_name |= new_core
         holder = doc[np.flatnonzero(new_name)][np.cumsum(new_name) - 1]
@@ -112,50 +121,73 @@ def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group = np.cumsum(new_core) - 1
         mixed = (name[starts] != name[ends])[group]
         known = np.where(doc > holder, REPEATED, np.where(mixed, MIXED, ASKED))
-        # Only what others must know of goes to the core's place: one of each name, two if it has several.
-        tells = new_name & (~mixed | new_core | (np.arange(len(core)) == np.maximum.accumulate(np.where(new_name, np.arange(len(core)), 0))[ends][group]))
-        tells |= known == ASKED
-        key = np.where(tells, core, core ^ (doc * 0x9E3779B1) ^ (rows[2] << 20))
-        yield pd.DataFrame(dict(zip(columns, (key, name, *rows[2:])))).assign(known=np.where(tells, known, known | 4))
+        # Of a core with several names, two triples tell the others so.
+        last_name = np.maximum.accumulate(np.where(new_name, np.arange(len(core)), 0))[ends][group]
+        news = (known == ASKED) | (new_name & (new_core | (np.arange(len(core)) == last_name)))
+        key = np.where(news, core, core ^ (first << 32 | first))  # the rest may go anywhere
+        back = np.argsort(order)  # in the order of the texts, where neighbours are alike and compress well
+        yield pd.DataFrame({"key": key[back], "name": name[back], "doc_id": doc[back],
+                            "place": (first << 32 | strings << 8 | known << 1 | news)[back]})
+
+
+def _judged_triples(docs: DataFrame) -> DataFrame:
+    """(doc_id, first, strings, known, core, name) of the triples that are repeated or mixed."""
+    sampled = docs.where(F.octet_length("text") >= MATCH_BYTES).mapInPandas(_sampled, "key bigint, name bigint, doc_id bigint, place bigint")
+    news = F.col("place").bitwiseAND(F.lit(1)) == 1
+    core, named = W.partitionBy("key"), W.partitionBy("key", "name")
+    told = lambda column: F.when(news, F.col(column))  # what isn't news is no neighbour of what it meets
+    rows = sampled.select("*", F.min(told("doc_id")).over(named).alias("holder"),
+                          (F.min(told("name")).over(core) != F.max(told("name")).over(core)).alias("several"))
+    first = F.shiftright("place", 32)
+    rows = rows.select("doc_id", first.cast("int").alias("first"), F.shiftright("place", 8).bitwiseAND(F.lit(0xFF)).cast("int").alias("strings"),
+                       F.shiftright("place", 1).bitwiseAND(F.lit(3)).cast("int").alias("known"), news.alias("news"), "holder", "several", "name",
+                       F.when(news, F.col("key")).otherwise(F.col("key").bitwiseXOR(F.shiftleft(first, 32).bitwiseOR(first))).alias("core"))
+    verdict = F.when((F.col("known") == REPEATED) | (F.col("news") & (F.col("holder") < F.col("doc_id"))), REPEATED).when(
+        (F.col("known") == MIXED) | (F.col("news") & F.col("several")), MIXED)
+    mixed = verdict == MIXED
+    return rows.select("doc_id", "first", "strings", verdict.alias("known"), F.when(mixed, F.col("core")).alias("core"),
+                       F.when(mixed, F.col("name")).alias("name")).where("known IS NOT NULL")
+
+
+def _half_alike(mixed: DataFrame) -> DataFrame:
+    """Of mixed triples, those whose core goes on like that of another one to the left or right."""
+    side = lambda k: F.struct(F.lit(k).alias("side"), F.shiftright("name", 16 * k).bitwiseAND(F.lit(0xFFFF)).alias("context"))
+    sides = mixed.withColumn("side", F.explode(F.array(side(0), side(1))))
+    alike = sides.groupBy("core", "side").agg(F.min("name").alias("one"), F.max("name").alias("other")).where("one != other").select("core", "side")
+    return sides.join(alike, ["core", "side"]).select("doc_id", "first", "strings").distinct()
+
+
+@F.pandas_udf(struct_of(hashes=T.ArrayType(T.LongType()), places=T.ArrayType(T.IntegerType())))
+def _strings(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+    """The strings of 50 bytes that begin in a text's runs: a hash of each, and its place."""
+    found = []
+    for text, own in zip(texts, runs):
+        hashes, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        if own is not None and len(own):
+            wanted = np.zeros(len(text), bool)
+            for run in own:
+                wanted[run["first"]:run["first"] + run["strings"]] = True
+            for at, piece in _pieces(text):
+                here = np.flatnonzero(wanted[at:at + PIECE])
+                if len(here):
+                    hashes.append(string_hashes(piece)[here].view(np.int64))
+                    places.append(here + at)
+        found.append((np.concatenate(hashes), np.concatenate(places)))
+    return pd.DataFrame(found, columns=["hashes", "places"])
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """(doc_id, first, strings): runs of places in documents (doc_id, text) where a string of 50
     bytes begins that an earlier document holds."""
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", utf8(F.col("text")).alias("text"))
-    sampled = docs.where(F.octet_length("text") >= MATCH_BYTES).mapInPandas(
-        _sampled, "key bigint, name bigint, first bigint, strings bigint, doc_id bigint, known int")
-    core, named = W.partitionBy("key", "alone"), W.partitionBy("key", "alone", "name")
-    # Triples that tell others nothing (marked by 4) are no neighbours of those they meet.
-    judged = sampled.select("doc_id", "first", "strings", "key", "name", (F.col("known") >= 4).alias("alone"), (F.col("known") % 4).alias("known")).select(
-        "doc_id", "first", "strings", "known", "alone", F.min("doc_id").over(named).alias("holder"),
-        (F.min("name").over(core) != F.max("name").over(core)).alias("several"))
-    verdict = F.when((F.col("known") == REPEATED) | (~F.col("alone") & (F.col("holder") < F.col("doc_id"))), REPEATED).when(
-        (F.col("known") == MIXED) | (~F.col("alone") & F.col("several")), MIXED)
-    judged = keep(judged.select("doc_id", F.col("first").cast("int"), F.col("strings").cast("int"), verdict.alias("known")).where(
-        F.col("known").isNotNull()), "judged-triples")
-
-    @F.pandas_udf("array<struct<hash bigint, first int>>")
-    def strings_of(texts: pd.Series, places: pd.Series) -> pd.Series:
-        found = []
-        for text, runs in zip(texts, places):
-            wanted = np.zeros(len(text), bool)
-            for run in runs:
-                wanted[run["first"]:run["first"] + run["strings"]] = True
-            rows = []
-            for at, piece in _pieces(text):
-                own = np.flatnonzero(wanted[at:at + PIECE])
-                if len(own):
-                    rows += zip(string_hashes(piece)[own].view(np.int64).tolist(), (own + at).tolist())
-            found.append([{"hash": h, "first": k} for h, k in rows])
-        return pd.Series(found, dtype=object)
-
-    mixed = judged.where(F.col("known") == MIXED).groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("places"))
-    strings = keep(docs.join(mixed, "doc_id").select("doc_id", F.explode(strings_of("text", "places")).alias("string")).select(
-        "doc_id", "string.*"), "compared-strings")
+    judged = keep(_judged_triples(docs), "judged-triples")
+    runs = _half_alike(judged.where(F.col("known") == MIXED)).groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
+    strings = docs.join(runs, "doc_id").select("doc_id", _strings("text", "runs").alias("found")).select(
+        "doc_id", F.explode(F.arrays_zip("found.hashes", "found.places")).alias("string"))
+    strings = keep(strings.select("doc_id", F.col("string.hashes").alias("hash"), F.col("string.places").alias("first")), "compared-strings")
     holders = strings.groupBy("hash").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last").drop("last")
     single = strings.join(holders, "hash").where("holder < doc_id").select("doc_id", "first", F.lit(1).alias("strings"))
-    return judged.where(F.col("known") == REPEATED).drop("known").union(single)
+    return judged.where(F.col("known") == REPEATED).select("doc_id", "first", "strings").union(single)
 
 
 def _kept(text: bytes, runs: list | None) -> tuple[bytes, int]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedrelay.session import new_work_path
 
@@ -42,3 +43,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     order = F.xxhash64("doc_id")
     chosen = [marked.where(F.col("label") == c).orderBy(order, "doc_id").limit(per_class) for c in (0, 1)]
     return docs.select("doc_id", utf8(F.col("text")).alias("text")).join(chosen[0].union(chosen[1]), "doc_id")
+
+
+def struct_of(**fields: T.DataType) -> T.StructType:
+    """A struct type that can be made before there is a session."""
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
