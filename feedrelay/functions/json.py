@@ -7,13 +7,9 @@ original value types (integers, decimals, strings, booleans, nulls) so that chec
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# A JSON scalar root written alone: number, literal or string. Bracketed roots are checked by
-# their closing character instead, since the parser accepts text after the first value.
-_SCALAR_ROOT = r'(?s)^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null|".*")$'
-
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -30,20 +26,25 @@ def root_char(trimmed: Column) -> Column:
     return F.substring(trimmed, 1, 1)
 
 
-def parse_json_strict(trimmed: Column, parsed: Column | None = None) -> Column:
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let an object that repeats a key keep the last value, as JSON decoders usually do; without
+    this one such record would make a whole reply unreadable."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_enclosed(trimmed: Column) -> Column:
+    """The text parsed as a value inside an object of two keys, so that text after the value shows."""
+    return F.try_parse_json(F.concat(F.lit('{"~v":'), trimmed, F.lit(',"~end":1}')))
+
+
+def parse_json_strict(trimmed: Column, enclosed: Column | None = None) -> Column:
     """Parse trimmed JSON text into VARIANT; null unless the whole text is one valid JSON value.
 
-    ``parsed`` may name a column already holding ``try_parse_json(trimmed)`` so the text is
+    ``enclosed`` may name a column already holding ``parse_enclosed(trimmed)`` so the text is
     parsed once."""
-    parsed = F.try_parse_json(trimmed) if parsed is None else parsed
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    whole = (
-        F.when(first == "[", last == "]")
-        .when(first == "{", last == "}")
-        .otherwise(trimmed.rlike(_SCALAR_ROOT))
-    )
-    return F.when(parsed.isNotNull() & whole, parsed)
+    enclosed = parse_enclosed(trimmed) if enclosed is None else enclosed
+    keys = F.size(F.map_keys(F.try_variant_get(enclosed, "$", "map<string,variant>")))
+    return F.when(keys == 2, field(enclosed, "~v"))
 
 
 def field(v: Column, key: str) -> Column:
@@ -73,7 +74,8 @@ def json_type(v: Column) -> Column:
 
 def is_integer(v: Column) -> Column:
     """True when a VARIANT value is a JSON integer (no fraction or exponent written)."""
-    return F.coalesce(variant_type(v).isin(*_INTEGER_TYPES), F.lit(False))
+    kind = variant_type(v)  # integers beyond 64 bits are decimals without a fraction
+    return F.coalesce(kind.isin(*_INTEGER_TYPES) | kind.rlike(r"^DECIMAL\([0-9]+,0\)"), F.lit(False))
 
 
 def as_integer(v: Column) -> Column:

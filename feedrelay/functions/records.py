@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from feedrelay.functions import json as J
 
 # Date forms providers send in Data.
-_ISO = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})$"
-_ISO_OFFSET = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:?[0-9]{2})$"
-_DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+_ISO = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})\z"
+_ISO_OFFSET = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:?[0-9]{2})\z"
+_DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 # Case number layout NNNNNNN-DD.AAAA.J.TR.OOOO, 20 digits in all.
-CASE_NUMBER_PATTERN = r"^[0-9]{7}-[0-9]{2}\.[0-9]{4}\.[0-9]\.[0-9]{2}\.[0-9]{4}$"
+CASE_NUMBER_PATTERN = r"^[0-9]{7}-[0-9]{2}\.[0-9]{4}\.[0-9]\.[0-9]{2}\.[0-9]{4}\z"
 
 
 def string_field(item_v: Column, key: str) -> Column:
@@ -91,7 +91,7 @@ def case_number_kind(raw: Column) -> Column:
         .when(J.trim_ws(raw) == "", "blank")
         .when(raw.rlike(CASE_NUMBER_PATTERN), "formatted")
         .when(J.trim_ws(raw).rlike(CASE_NUMBER_PATTERN), "padded")
-        .when(raw.rlike(r"^[0-9]{20}$"), "digits_only")
+        .when(raw.rlike(r"^[0-9]{20}\z"), "digits_only")
         .otherwise("other")
     )
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedrelay.operators.acks import acks_owed
+from feedrelay.plans import acks as AK
 from feedrelay.plans import api_docs as AD
 from feedrelay.plans import ledger as LG
 from feedrelay.plans import polls as PL
@@ -144,3 +146,13 @@ def record_type_classifier(spark, tables_dir):
 
 def relay_run_summary(spark, tables_dir): return LG.relay_run_summary(_t(spark, tables_dir, "deliveries"))
 def case_delivery_status(spark, tables_dir): return RR.case_delivery_status(*_pd(spark, tables_dir))
+
+
+# Acknowledgement and landing logs
+def ack_results(spark, tables_dir): return AK.ack_results(_t(spark, tables_dir, "ack_log"))
+def relay_run_ack_summary(spark, tables_dir): return AK.relay_run_ack_summary(_t(spark, tables_dir, "ack_log"))
+def landed_poll_partitions(spark, tables_dir): return AK.landed_poll_partitions(_t(spark, tables_dir, "landing_log"))
+
+
+def ack_recovery_run(spark, tables_dir):
+    return acks_owed(_t(spark, tables_dir, "deliveries"), _t(spark, tables_dir, "ack_log"))

@@ -10,7 +10,6 @@ that honours it. Results are rows of the ledger; a failure never stops the other
 from __future__ import annotations
 
 import datetime as dt
-import json
 import time
 import urllib.error
 import urllib.request
@@ -80,17 +79,23 @@ def _send_partition(batches: Iterator[pd.DataFrame], url: str, run_id: int,
 
 def deliver(plan: DataFrame, url: str, run_id: int, transport_factory: Callable[[], Transport],
             auth_header: Callable[[], str], concurrency: int | None = None,
-            timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+            timeout: float = DEFAULT_TIMEOUT, ledger: DataFrame | None = None) -> DataFrame:
     """Attempt rows for posting each plan row's payload to ``url``.
 
     ``plan`` needs feed, item_key, poll_id, pos, payload, idempotency_key (case_no and folder_id
     are kept when present). ``concurrency`` caps requests in flight (one per partition). The
-    attempt_id is a hash of (run_id, feed, item_key), so a retried task writes the same ids and
-    a replayed write is recognised as a copy. The result is lazy: write it once.
+    attempt_id is a hash of (run_id, feed, item_key) and of how often the run has tried the record
+    before, as ``ledger`` tells: a retried task writes the same ids and a replayed write is
+    recognised as a copy, while a rerun that tries a record again makes a new attempt. The result is lazy: write it once.
     """
     cols = plan.columns
+    earlier = F.lit(0).cast("bigint")
+    if ledger is not None:
+        tried = ledger.where(F.col("run_id") == run_id).groupBy("feed", "item_key").agg(F.countDistinct("attempt_id").alias("_tried"))
+        plan = plan.join(tried, ["feed", "item_key"], "left")
+        earlier = F.coalesce("_tried", earlier)
     rows = plan.select(
-        F.xxhash64(F.lit(run_id), "feed", "item_key").alias("attempt_id"),
+        F.xxhash64(F.lit(run_id), "feed", "item_key", earlier).alias("attempt_id"),
         "feed", "poll_id", "pos", "item_key",
         (F.col("case_no") if "case_no" in cols else F.lit(None).cast("string")).alias("case_no"),
         (F.col("folder_id") if "folder_id" in cols else F.lit(None).cast("long")).alias("folder_id"),
@@ -131,11 +136,3 @@ def send_acks(messages: DataFrame, endpoints: dict[str, str], transport_factory:
             yield pd.DataFrame(out, columns=ACK_SCHEMA.fieldNames()).astype({"status": "Int32"})
 
     return messages.select("feed", "ack_key", "message").mapInPandas(run, ACK_SCHEMA)
-
-
-def bearer(token_reader: Callable[[], str]) -> Callable[[], str]:
-    return lambda: f"Bearer {token_reader()}"
-
-
-def json_message(**fields) -> str:
-    return json.dumps(fields, ensure_ascii=False, separators=(",", ":"))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedrelay.functions import json as J
-from feedrelay.operators.partitioning import spread
 
 # The key under which each feed's provider wraps its record array (exact case).
 FEED_KEYS = {"publication": "Publicacoes", "distribution": "Distribuicoes"}
@@ -49,11 +48,12 @@ def classify_polls(polls: DataFrame, keep_body: bool = False) -> DataFrame:
     records: elements yielded by an ok poll, else 0. ``items_v`` holds them as VARIANTs only when
     the poll yields records (status below 400).
     """
+    J.accept_repeated_keys(polls.sparkSession)
     body = F.col("body")
     feed = F.col("feed")
     status = F.col("status")
-    staged = spread(polls).withColumn("_t", J.trim_ws(body))
-    staged = staged.withColumn("_p", F.try_parse_json(F.col("_t")))
+    staged = polls.withColumn("_t", J.trim_ws(body))
+    staged = staged.withColumn("_p", J.parse_enclosed(F.col("_t")))
     staged = staged.withColumn("_v", J.parse_json_strict(F.col("_t"), F.col("_p"))).withColumn(
         "_root", J.root_char(F.col("_t"))).drop("_p")
     staged = staged.withColumn("_kv", F.when(F.col("_root") == "{", _feed_key_value(F.col("_v"), feed)))
@@ -119,7 +119,7 @@ def unwrap_items(polls: DataFrame, feed: str | None = None, keep: tuple[str, ...
     items = exploded.select(
         "feed", "poll_id", F.col("pos").cast("int").alias("pos"), *keep,
         F.when(J.is_integer(J.field(item_v, "Id")),
-               F.try_variant_get(item_v, "$.Id", "bigint").cast("string")).alias("item_key"),
+               F.try_variant_get(item_v, "$.Id", "string")).alias("item_key"),
         F.to_json(item_v).alias("item"),
         *[fn(item_v, F.col("feed")).alias(name) for name, fn in (derive or {}).items()],
         "item_v",

@@ -18,19 +18,22 @@ from feedrelay.operators.delivery import DEFAULT_TIMEOUT, Transport
 from feedrelay.sources.tables import FEED_POLLS
 
 # Path of each provider's query endpoint below an account's base URL.
+ACCOUNT_IDS = 1 << 20  # poll ids set aside for one run
 FEED_PATHS = {"publication": "ConsultarPublicacoes", "distribution": "ConsultarDistribuicoes"}
 
 
 def feed_fetch(accounts: DataFrame, run_id: int, transport_factory: Callable[[], Transport],
                basic_auth: Callable[[int, str], str], concurrency: int | None = None,
                timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
-    """Landed poll rows (the feed_polls schema) for every active account.
+    """Landed poll rows (the feed_polls schema) for every account, inactive ones included.
 
     ``basic_auth(account_id, login)`` builds the Authorization header on the executor.
-    poll_id is a hash of (run_id, account_id), stable across task retries.
+    poll_id is made of run_id and account_id: stable across task retries, and rising from run to
+    run as long as run_id does, which keeps the polls of a time together.
     """
-    reqs = accounts.where(F.col("active")).select(
-        F.xxhash64(F.lit(run_id), "account_id").alias("poll_id"), "account_id", "feed", "login",
+    poll_id = F.lit(run_id * ACCOUNT_IDS) + F.pmod("account_id", F.lit(ACCOUNT_IDS))
+    reqs = accounts.select(
+        poll_id.alias("poll_id"), "account_id", "feed", "login",
         F.concat(F.regexp_replace("base_url", "/+$", ""), F.lit("/"),
                  F.when(F.col("feed") == "publication", FEED_PATHS["publication"])
                  .otherwise(FEED_PATHS["distribution"])).alias("url"))

@@ -53,12 +53,12 @@ def record_copies(polls: DataFrame, fields: list[str] = (), keep: tuple[str, ...
 
 
 def latest_versions(polls: DataFrame, fields: list[str] = ()) -> DataFrame:
-    """Per record, its latest copy by (polled_at, poll_id, pos): poll_id, pos, polled_at, item
-    and the derived ``fields``."""
-    copies = record_copies(polls, fields)
-    order = F.struct("polled_at", "poll_id", "pos", "item", *fields)
+    """Per record, its latest copy by (polled_at, poll_id, pos): poll_id, pos, polled_at and the
+    derived ``fields``. The record's whole JSON is shuffled only if ``fields`` asks for "item"."""
+    copies = record_copies(polls, [f for f in fields if f != "item"])
+    order = F.struct("polled_at", "poll_id", "pos", *fields)
     latest = copies.groupBy(*RECORD).agg(F.max(order).alias("_l"))
-    return latest.select(*RECORD, *[F.col(f"_l.{c}").alias(c) for c in ["poll_id", "pos", "polled_at", "item", *fields]])
+    return latest.select(*RECORD, *[F.col(f"_l.{c}").alias(c) for c in ["poll_id", "pos", "polled_at", *fields]])
 
 
 def first_served(polls: DataFrame) -> DataFrame:

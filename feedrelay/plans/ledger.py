@@ -130,7 +130,7 @@ def _error_kind(body):
         F.when(message.isNotNull(), "json_message")
         .when(parsed.isNotNull(), "json_other")
         .when(trimmed.startswith("<"), "html")
-        .when(body.isNull() | (trimmed == ""), "empty")
+        .when(body.isNull() | (body == ""), "empty")
         .otherwise("text")
     )
     return kind, message

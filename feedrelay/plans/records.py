@@ -34,7 +34,7 @@ def changed_records(polls: DataFrame) -> DataFrame:
 
 def record_latest_version(polls: DataFrame) -> DataFrame:
     """The latest served copy of every record, keyed by (feed, item_key)."""
-    v = RC.latest_versions(polls, ["case_no", "folder"])
+    v = RC.latest_versions(polls, ["case_no", "folder", "item"])
     return v.select("feed", "item_key", "poll_id", "pos", "polled_at", "case_no", "folder", "item")
 
 

@@ -2,8 +2,8 @@
 
 Order of commit: the delivery attempts are written to the ledger by one action (the only one
 that sends), the ledger is read back, and acknowledgements are derived from it, so a run that
-stops after delivering heals on the next run: delivered records are skipped by the plan and
-their acknowledgements are derived again.
+stops after delivering heals on the next run: delivered records are skipped by the plan, and
+every acknowledgement that the log doesn't show as accepted is sent again.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from feedrelay.operators import delivery as D
 from feedrelay.plans import ledger as LG
 from feedrelay.plans import relay as RL
 from feedrelay.plans.settings import relay_settings_check
+from feedrelay.sources.files import read_or_empty
 from feedrelay.sources.tables import DELIVERIES
 
 
@@ -34,10 +35,7 @@ class RelayTargets:
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """The ledger with its declared schema (extra columns written by runs are ignored)."""
-    try:
-        return spark.read.schema(DELIVERIES).parquet(ledger_path)
-    except Exception:
-        return spark.createDataFrame([], DELIVERIES)
+    return read_or_empty(spark, ledger_path, DELIVERIES)
 
 
 def check_settings(settings: DataFrame, environment: str) -> None:
@@ -66,20 +64,10 @@ def run_relay(spark: SparkSession, polls: DataFrame, ledger_path: str, ack_log_p
         plan = RL.retry_plan(polls, ledger)
     else:
         plan = RL.send_plan(polls, ledger, with_record_fields=True)
-    attempts = D.deliver(plan, targets.document_url, run_id, transport_factory, auth_header, concurrency)
+    attempts = D.deliver(plan, targets.document_url, run_id, transport_factory, auth_header, concurrency, ledger=ledger)
     attempts.write.mode("append").parquet(ledger_path)
     written = read_ledger(spark, ledger_path)
-    this_run = written.where(F.col("run_id") == run_id)
-    acks = A.ack_dispatch(written).join(_acks_touched(this_run), ["feed", "ack_key"], "left_semi")
+    acks = A.acks_owed(written, read_or_empty(spark, ack_log_path, D.ACK_SCHEMA))
     D.send_acks(acks, targets.ack_endpoints, transport_factory, basic_auth).write.mode("append").parquet(ack_log_path)
     last = LG.latest_failure(written).first()
     return {"run_id": run_id, "last_failure_body": None if last is None else last.body}
-
-
-def _acks_touched(rows: DataFrame) -> DataFrame:
-    """Acknowledgement keys the run's attempts can change: their polls and cases."""
-    pubs = rows.where(F.col("feed") == "publication").select(
-        F.lit("publication").alias("feed"), F.col("poll_id").cast("string").alias("ack_key"))
-    cases = rows.where(F.col("feed") == "distribution").select(
-        F.lit("distribution").alias("feed"), F.col("case_no").alias("ack_key"))
-    return pubs.unionByName(cases).distinct()

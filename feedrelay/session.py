@@ -61,6 +61,8 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="feedrelay-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

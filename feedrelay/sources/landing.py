@@ -1,8 +1,7 @@
 """Writers that land raw inputs as clean tables.
 
 Landed tables are partitioned so later jobs prune what they read: polls by feed and poll date,
-the reply archive by save date. Reruns over the same input overwrite exactly the partitions
-they produce (dynamic partition overwrite), so a rerun writes the same table.
+the reply archive by save date.
 """
 
 from __future__ import annotations
@@ -11,34 +10,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrelay.operators import envelopes as E
+from feedrelay.sources.files import path_exists
 
 POLL_PARTITIONS = ["feed", "poll_date"]
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partitions: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
-
-
 def land_polls(polls: DataFrame, landed_path: str, quarantine_path: str) -> None:
-    """Write one row per poll (body unchanged, outcome labelled) partitioned by feed and poll
-    date; rows missing poll_id, feed or polled_at go to the quarantine table with a reason."""
+    """Append one row per poll that is not landed yet (body unchanged, outcome labelled), by feed and
+    poll date; rows missing poll_id, feed or polled_at go to the quarantine table with a reason.
+
+    Landed polls stay as they are, so a late poll joins those of its day, and landing the same rows
+    again adds nothing to either table."""
+    spark = polls.sparkSession
     bad = F.col("poll_id").isNull() | F.col("feed").isNull() | F.col("polled_at").isNull()
     reason = F.concat_ws(", ", *[F.when(F.col(c).isNull(), F.lit(f"{c} is null")) for c in ("poll_id", "feed", "polled_at")])
-    polls.where(bad).withColumn("reason", reason).write.mode("append").parquet(quarantine_path)
-    clean = polls.where(~bad)
-    classified = E.classify_polls(clean, keep_body=True).drop("items_v")
-    landed = classified.dropDuplicates(["poll_id"]).withColumn("poll_date", F.to_date("polled_at"))
-    _dynamic_overwrite(landed.repartition(*POLL_PARTITIONS), landed_path, POLL_PARTITIONS)
+    kept_back = polls.where(bad).withColumn("reason", reason).withColumn("row_hash", F.xxhash64(*polls.columns))
+    if path_exists(spark, quarantine_path):
+        kept_back = kept_back.join(spark.read.parquet(quarantine_path).select("row_hash"), "row_hash", "left_anti")
+    kept_back.dropDuplicates(["row_hash"]).write.mode("append").parquet(quarantine_path)
+
+    new = polls.where(~bad).withColumn("poll_date", F.to_date("polled_at"))
+    if path_exists(spark, landed_path):
+        landed = spark.read.parquet(landed_path).select(*POLL_PARTITIONS, "poll_id")
+        new = new.join(landed, [*POLL_PARTITIONS, "poll_id"], "left_anti")
+    classified = E.classify_polls(new, keep_body=True).drop("items_v").dropDuplicates(["poll_id"])
+    # Each task writes what it holds of a day; none gathers a whole busy day.
+    classified.write.mode("append").partitionBy(*POLL_PARTITIONS).parquet(landed_path)
 
 
 def append_replies(replies: DataFrame, archive_path: str) -> None:
     """Append stored replies (name, seq, content bytes unchanged) to the archive, by save date."""
     replies.withColumn("saved_date", F.to_date("saved_at")).write.mode("append").partitionBy("saved_date").parquet(
         archive_path)
-
-
-def split_valid(checked: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Write records that passed validation on to delivery and the rest, with their reasons,
-    to quarantine. ``checked`` carries ``valid`` and ``missing``."""
-    checked.where("valid").drop("missing").write.mode("append").parquet(valid_path)
-    checked.where(~F.col("valid")).write.mode("append").parquet(quarantine_path)

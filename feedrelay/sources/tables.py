@@ -86,7 +86,30 @@ RELAY_SETTINGS = T.StructType([
     T.StructField("target_token", T.StringType()),
 ])
 
+ACK_LOG = T.StructType([
+    T.StructField("ack_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("ack_key", T.StringType()),
+    T.StructField("message", T.StringType()),
+    T.StructField("sent_at", _TS),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+])
+
+LANDING_LOG = T.StructType([
+    T.StructField("landing_id", T.LongType()),
+    T.StructField("file", T.StringType()),
+    T.StructField("account_id", T.LongType()),
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("polled_at", _TS),
+    T.StructField("landed_at", _TS),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
+    "ack_log": ACK_LOG,
+    "landing_log": LANDING_LOG,
     "feed_accounts": FEED_ACCOUNTS,
     "feed_polls": FEED_POLLS,
     "deliveries": DELIVERIES,

@@ -2,8 +2,7 @@
 its own records fall in instead of the whole ledger.
 
 The index is derived from the ledger, never written ahead of it: ``catch_up`` appends the
-delivered keys of ledger runs newer than the last indexed run (Parquet statistics on run_id let
-the scan skip older files). Running it before planning heals a stop between a ledger write and
+delivered keys of the ledger's files that it has not read before, whichever run wrote them. Running it before planning heals a stop between a ledger write and
 the index append; running it again after the ledger write indexes the new run. Repeated keys in
 the index are harmless, since it is only used for semi-joins.
 """
@@ -15,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedrelay.operators import ledger as L
-from feedrelay.streaming import versioned as V
+from feedrelay.sources.files import path_exists, read_or_empty
+from feedrelay.sources.tables import DELIVERIES
 
 INDEX_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()), T.StructField("item_key", T.StringType()),
     T.StructField("run_id", T.LongType()), T.StructField("key_bucket", T.IntegerType()),
 ])
-RUNS_SCHEMA = T.StructType([T.StructField("run_id", T.LongType())])
+FILES_SCHEMA = T.StructType([T.StructField("file", T.StringType())])
 
 
 def key_bucket(feed: Column, item_key: Column, buckets: int) -> Column:
@@ -34,29 +34,24 @@ class DeliveredIndex:
         self.path = path
         self.buckets = buckets
 
-    def _exists(self, sub: str) -> bool:
-        fs, hpath = V._fs(self.spark, f"{self.path}/{sub}")
-        return fs.exists(hpath)
-
-    def last_run(self) -> int | None:
-        if not self._exists("runs"):
-            return None
-        return self.spark.read.schema(RUNS_SCHEMA).parquet(f"{self.path}/runs").agg(F.max("run_id")).first()[0]
-
-    def catch_up(self, ledger: DataFrame) -> None:
-        """Index the delivered keys of every ledger run newer than the last indexed one."""
-        last = self.last_run()
-        rows = ledger if last is None else ledger.where(F.col("run_id") > F.lit(last))
-        new = rows.where(L.delivered(F.col("status"))).select("feed", "item_key", "run_id").distinct() \
-            .withColumn("key_bucket", key_bucket(F.col("feed"), F.col("item_key"), self.buckets))
+    def catch_up(self, ledger_path: str) -> None:
+        """Index the delivered keys of every ledger file that has not been indexed yet."""
+        if not path_exists(self.spark, ledger_path):
+            return
+        seen = {r.file for r in read_or_empty(self.spark, f"{self.path}/files", FILES_SCHEMA).collect()}
+        files = [f for f in self.spark.read.schema(DELIVERIES).parquet(ledger_path).inputFiles() if f not in seen]
+        if not files:
+            return
+        rows = self.spark.read.schema(DELIVERIES).parquet(*files).where(L.delivered(F.col("status")))
+        new = rows.select("feed", "item_key", "run_id").distinct().withColumn(
+            "key_bucket", key_bucket(F.col("feed"), F.col("item_key"), self.buckets))
         new.write.mode("append").partitionBy("key_bucket").parquet(f"{self.path}/keys")
-        top = rows.agg(F.max("run_id").alias("run_id"))
-        top.where(F.col("run_id").isNotNull()).write.mode("append").parquet(f"{self.path}/runs")
+        self.spark.createDataFrame([(f,) for f in files], FILES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/files")
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """Delivered (feed, item_key) among ``keys``, reading only the buckets they fall in. The
         bucket numbers (at most ``buckets`` of them) are the only values brought to the driver."""
-        if not self._exists("keys"):
+        if not path_exists(self.spark, f"{self.path}/keys"):
             return self.spark.createDataFrame([], "feed string, item_key string")
         wanted = [r[0] for r in keys.select(key_bucket(F.col("feed"), F.col("item_key"), self.buckets)).distinct().collect()]
         idx = self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.path}/keys").where(F.col("key_bucket").isin(wanted))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from feedrelay.operators import acks as A
 from feedrelay.operators import delivery as D
 from feedrelay.plans import relay as RL
-from feedrelay.plans.relay_run import RelayTargets, _acks_touched, read_ledger
+from feedrelay.plans.relay_run import RelayTargets, read_ledger
+from feedrelay.sources.files import read_or_empty
 from feedrelay.sources.tables import FEED_POLLS
 from feedrelay.streaming.delivered_index import DeliveredIndex
 
@@ -29,6 +30,14 @@ def poll_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     return reader.parquet(landing_dir)
 
 
+def _about(ledger: DataFrame, run_id: int) -> DataFrame:
+    """The ledger's rows of the polls and cases that a run touched."""
+    touched = ledger.where(F.col("run_id") == run_id)
+    pubs = ledger.where(F.col("feed") == "publication").join(touched.where(F.col("feed") == "publication").select("poll_id").distinct(), "poll_id", "left_semi")
+    cases = ledger.where(F.col("feed") == "distribution").join(touched.where(F.col("feed") == "distribution").select("case_no").distinct(), "case_no", "left_semi")
+    return pubs.unionByName(cases)
+
+
 def start_relay_stream(spark: SparkSession, landing_dir: str, ledger_path: str, ack_log_path: str,
                        checkpoint_dir: str, targets: RelayTargets,
                        transport_factory: Callable[[], D.Transport], auth_header: Callable[[], str],
@@ -45,17 +54,16 @@ def start_relay_stream(spark: SparkSession, landing_dir: str, ledger_path: str,
         run_id = run_id_base + epoch_id
         ledger = read_ledger(spark, ledger_path)
         if index is not None:
-            index.catch_up(ledger)
+            index.catch_up(ledger_path)
             plan = RL.send_plan(batch, None, with_record_fields=True, delivered_lookup=index.lookup)
         else:
             plan = RL.send_plan(batch, ledger, with_record_fields=True, small_batch=True)
-        D.deliver(plan, targets.document_url, run_id, transport_factory, auth_header).write.mode(
+        D.deliver(plan, targets.document_url, run_id, transport_factory, auth_header, ledger=ledger).write.mode(
             "append").parquet(ledger_path)
         written = read_ledger(spark, ledger_path)
         if index is not None:
-            index.catch_up(written)
-        acks = A.ack_dispatch(written).join(_acks_touched(written.where(F.col("run_id") == run_id)),
-                                           ["feed", "ack_key"], "left_semi")
+            index.catch_up(ledger_path)
+        acks = A.acks_owed(_about(written, run_id), read_or_empty(spark, ack_log_path, D.ACK_SCHEMA))
         D.send_acks(acks, targets.ack_endpoints, transport_factory, basic_auth).write.mode(
             "append").parquet(ack_log_path)
 

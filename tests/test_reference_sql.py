@@ -7,10 +7,11 @@ import duckdb
 import pytest
 
 from feedrelay import jobs
+from feedrelay.plans import acks as AK
 from feedrelay.plans import ledger as LG
 from feedrelay.plans import settings as ST
 
-TABLES = ["deliveries", "relay_settings"]
+TABLES = ["deliveries", "relay_settings", "ack_log", "landing_log"]
 
 CASES = {
     "delivery_status_current": (jobs.delivery_status_current, LG.DELIVERY_STATUS_CURRENT_SQL),
@@ -23,6 +24,9 @@ CASES = {
     "latest_failure": (jobs.latest_failure, LG.LATEST_FAILURE_SQL),
     "ack_batches": (jobs.ack_batches, LG.ACK_BATCHES_SQL),
     "delivery_failures": (jobs.delivery_failures, LG.DELIVERY_FAILURES_SQL),
+    "ack_results": (jobs.ack_results, AK.ACK_RESULTS_SQL),
+    "relay_run_ack_summary": (jobs.relay_run_ack_summary, AK.RELAY_RUN_ACK_SUMMARY_SQL),
+    "landed_poll_partitions": (jobs.landed_poll_partitions, AK.LANDED_POLL_PARTITIONS_SQL),
     "required_fields": (jobs.required_fields, ST.REQUIRED_FIELDS_SQL),
     "relay_settings_check": (jobs.relay_settings_check, ST.RELAY_SETTINGS_CHECK_SQL),
 }

@@ -1,5 +1,6 @@
 """Landing writers, keyed merges and whole relay runs against in-process stub services."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedrelay import jobs
+from feedrelay.operators import acks as A
 from feedrelay.operators import delivery as D
+from feedrelay.plans import polls as PL
 from feedrelay.plans import relay_run as RR
 from feedrelay.sources import landing
-from feedrelay.sources.tables import read_table
+from feedrelay.sources.tables import DELIVERIES, FEED_POLLS, read_table
 from feedrelay.streaming import incremental as INC
 from feedrelay.streaming import versioned as V
 
@@ -112,21 +115,80 @@ def test_relay_refuses_missing_settings(spark, tables_dir):
                      _stub, lambda: "Bearer t", lambda feed: "Basic t", settings=settings, environment="test")
 
 
-def test_delivered_index_catches_up_from_the_ledger(spark):
+def test_a_late_poll_joins_its_day(spark):
+    polls = lambda *ids: spark.createDataFrame(  # made-up polls of one day
+        [(i, 1, "publication", dt.datetime(2026, 3, 1, i), dt.datetime(2026, 3, i, 1), 200, 5, "[]") for i in ids], FEED_POLLS)
+    out = _tmp()
+    for ids in ((1, 2), (3,), (2, 3)):
+        landing.land_polls(polls(*ids), f"{out}/landed", f"{out}/q")
+    assert sorted(r.poll_id for r in spark.read.parquet(f"{out}/landed").collect()) == [1, 2, 3]
+
+
+def test_outcome_counts_are_right_whatever_the_landing_order(spark):
+    rows = [(i, 1, "publication", dt.datetime(2026, 3, 1, i % 5), dt.datetime(2026, 3, 1 + 9 * (i % 3), 1), 200, 5, "[]") for i in range(12)]
+    base = _tmp()
+    for part in (rows[6:], rows[:4], rows[2:8]):  # made-up polls, some landing twice, weeks apart
+        spark.createDataFrame(part, FEED_POLLS).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        INC.start_outcome_counts(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt", max_files_per_trigger=1).awaitTermination()
+    got = {r.hour.hour: r.polls for r in V.read_current(spark, f"{base}/out", INC.OUTCOME_COUNTS).collect()}
+    assert got == {0: 3, 1: 3, 2: 2, 3: 2, 4: 2}
+
+
+def test_unreadable_ledger_is_no_empty_ledger(spark):
+    path = f"{_tmp()}/ledger"
+    assert RR.read_ledger(spark, path).count() == 0
+    os.makedirs(path)
+    with open(f"{path}/part-0.parquet", "w") as f:
+        f.write("not a table")  # made-up damage
+    with pytest.raises(Exception):
+        RR.read_ledger(spark, path).count()
+
+
+def test_failed_and_interrupted_acknowledgements_are_sent_again(spark):
+    # Made-up ledger: a publication poll with two delivered records and a distribution case.
+    at = dt.datetime(2026, 3, 1)
+    row = lambda n, feed, key, case: (n, 1, feed, 7, n, key, case, None, at, 201, None, None, 5)
+    ledger = spark.createDataFrame([row(1, "publication", "11", None), row(2, "publication", "12", None), row(3, "distribution", "13", "c1")], DELIVERIES)
+    log = lambda *rows: spark.createDataFrame([(f, "k", m, at, s, None) for f, m, s in rows], D.ACK_SCHEMA)
+    owed = lambda *rows: {(r.feed, r.message) for r in A.acks_owed(ledger, log(*rows)).collect()}
+    case = ("distribution", '{"NumeroProcesso":"c1"}')
+    assert owed() == {("publication", '{"Ids":[11,12]}'), case}
+    assert owed(("publication", '{"Ids": [11]}', 200), ("publication", '{"Ids":[12]}', 500), (*case, None)) == {("publication", '{"Ids":[12]}'), case}
+    assert owed(("publication", '{"Ids":[12,11]}', 204), (*case, 200)) == set()
+
+
+def test_json_is_judged_whole(spark):
+    # Made-up replies: text after the value, a repeated key, and an id beyond 64 bits.
+    at = dt.datetime(2026, 3, 1)
+    bodies = ["[1] [2]", '[{"Id":1}] x]', '[{"Id":1,"Id":2}]', '[{"Id":12345678901234567890}]', '"a" "b"']
+    polls = spark.createDataFrame([(i, 1, "publication", at, at, 200, 5, b) for i, b in enumerate(bodies)], FEED_POLLS)
+    assert [r.outcome for r in PL.poll_outcomes(polls).orderBy("poll_id").collect()] == ["malformed", "malformed", "ok", "ok", "malformed"]
+    assert {(r.poll_id, r.item_key) for r in PL.publication_items(polls).collect()} == {(2, "2"), (3, "12345678901234567890")}
+
+
+def test_long_chain_is_one_component(spark):
+    from feedrelay.operators.graph import bipartite_components
+    edges = spark.createDataFrame([(n + k, f"case {n}") for n in range(300) for k in (0, 1)], "folder long, case_key string")
+    assert {r.component for r in bipartite_components(edges, "folder", "case_key").collect()} == {0}
+
+
+def test_delivered_index_reads_every_ledger_file_once(spark):
     from feedrelay.streaming.delivered_index import DeliveredIndex
-    schema = "run_id long, feed string, item_key string, status int"
-    # Made-up ledger rows: two runs, then a third run written before the index was updated.
-    first = spark.createDataFrame([(1, "publication", "1", 201), (1, "publication", "2", 500),
-                                   (2, "distribution", "3", None), (2, "distribution", "4", 200)], schema)
-    third = spark.createDataFrame([(3, "publication", "2", 201)], schema)
-    keys = spark.createDataFrame([("publication", "1"), ("publication", "2"), ("distribution", "4"),
-                                  ("distribution", "9")], "feed string, item_key string")
-    index = DeliveredIndex(spark, f"{_tmp()}/delivered", buckets=4)
-    assert index.lookup(keys).count() == 0
-    index.catch_up(first)
-    assert {tuple(r) for r in index.lookup(keys).collect()} == {("publication", "1"), ("distribution", "4")}
-    index.catch_up(first)
-    index.catch_up(first.unionByName(third))
-    assert index.last_run() == 3
-    assert {tuple(r) for r in index.lookup(keys).collect()} == {("publication", "1"), ("publication", "2"),
-                                                                ("distribution", "4")}
+    base = _tmp()
+
+    def write(run_id, *rows):  # made-up ledger rows
+        spark.createDataFrame([(feed, key, run_id, status) for feed, key, status in rows], "feed string, item_key string, run_id long, status int") \
+            .coalesce(1).write.mode("append").parquet(f"{base}/ledger")
+
+    keys = spark.createDataFrame([("publication", "1"), ("publication", "2"), ("distribution", "4"), ("distribution", "9")], "feed string, item_key string")
+    index = DeliveredIndex(spark, f"{base}/delivered", buckets=4)
+    known = lambda: {tuple(r) for r in index.lookup(keys).collect()}
+    index.catch_up(f"{base}/ledger")
+    assert known() == set()
+    write(5, ("publication", "1", 201), ("publication", "2", 500), ("distribution", "3", None))
+    index.catch_up(f"{base}/ledger")
+    assert known() == {("publication", "1")}
+    write(2, ("distribution", "4", 200))  # a batch run with a smaller id, written in between
+    write(5, ("publication", "2", 200))  # the replayed run delivers what had failed
+    index.catch_up(f"{base}/ledger")
+    assert known() == {("publication", "1"), ("publication", "2"), ("distribution", "4")}
