@@ -17,7 +17,7 @@ construction, only a sample of them is sorted and the others follow from it:
    of 50 bytes there is compared by itself.
 
 A task sends each triple once, and for a core that many different triples share only two of them,
-so a passage that a third of all documents hold arrives once from each batch of documents.
+so a passage that a third of all documents hold arrives once for each million triples.
 
 Defined cases: null and empty texts have nothing to remove. Texts are bytes, so a removal may end
 inside a character. Documents that repeat an id count as one source: neither is smaller. Rows
@@ -42,6 +42,8 @@ from feedrelay.llm.tables import corpus_table, keep, struct_of, utf8
 MATCH_BYTES, CORE_BYTES = 50, 24
 #: Texts are taken in pieces of so many bytes to bound memory; pieces overlap by a string.
 PIECE = 1 << 20
+#: Triples that a task compares with each other before it sends them on.
+HELD_TRIPLES = 1_000_000
 _K = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xBF58476D1CE4E5B9)]
 _STEP = 0x5851F42D4C957F2D
 _STEPS = np.cumprod(np.r_[np.uint64(1), np.full(PIECE + MATCH_BYTES, _STEP, np.uint64)])
@@ -103,14 +105,25 @@ def triples(text: bytes) -> Iterator[np.ndarray]:
         yield np.stack([core[sample].view(np.int64), name.view(np.int64), first + at, count])
 
 
-def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The triples of each batch of (doc_id, text), with what the batch itself tells of them: ``about``
-    holds the strings' number, what is known, and whether the triple is news to other batches."""
+def _gathered(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+    """Triples of texts with their doc_id, so many at a time as fit in memory well."""
+    found, held = [], 0
     for batch in batches:
-        found = [np.vstack([rows, np.full(rows.shape[1], doc_id)]) for doc_id, text in zip(batch["doc_id"], batch["text"]) for rows in triples(text)]
-        if not found:
-            continue
-        rows = np.hstack(found)
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for rows in triples(text):
+                found.append(np.vstack([rows, np.full(rows.shape[1], doc_id)]))
+                held += rows.shape[1]
+                if held >= HELD_TRIPLES:
+                    yield np.hstack(found)
+                    found, held = [], 0
+    if found:
+        yield np.hstack(found)
+
+
+def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The triples of (doc_id, text), with what those gathered together tell of each other: ``place``
+    holds the first string, the strings' number, what is known, and whether it is news to others."""
+    for rows in _gathered(batches):
         order = np.lexsort((rows[4], rows[1], rows[0]))
         core, name, first, strings, doc = rows[:, order]
         new_core, new_name = (np.r_[True, x[1:] != x[:-1]] for x in (core, name))

@@ -36,14 +36,13 @@ def made_up_texts():
     return texts
 
 
-@pytest.mark.parametrize("piece, batch", [(1 << 20, 10_000), (300, 7)])
-def test_matches_a_plain_version(spark, monkeypatch, piece, batch):
+@pytest.mark.parametrize("piece, held", [(1 << 20, 1_000_000), (300, 40)])
+def test_matches_a_plain_version(spark, monkeypatch, piece, held):
     monkeypatch.setattr(suffix_dedup, "PIECE", piece)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    monkeypatch.setattr(suffix_dedup, "HELD_TRIPLES", held)
     texts = made_up_texts()
     docs = with_clashing_columns(documents(spark, texts), "key", "name", "runs", "kept", "first").repartition(5)
     got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in suffix_dedup.remove_repeats(docs).collect()}
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     expected = dict(enumerate(plain(texts)))
     assert {k: v for k, v in got.items() if v != expected[k]} == {}
     assert len(got) == len(texts) and any(n > 1 for _, n in got.values())
