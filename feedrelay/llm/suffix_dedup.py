@@ -138,9 +138,14 @@ def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_name = np.maximum.accumulate(np.where(new_name, np.arange(len(core)), 0))[ends][group]
         news = (known == ASKED) | (new_name & (new_core | (np.arange(len(core)) == last_name)))
         key = np.where(news, core, core ^ (first << 32 | first))  # the rest may go anywhere
-        back = np.argsort(order)  # in the order of the texts, where neighbours are alike and compress well
-        yield pd.DataFrame({"key": key[back], "name": name[back], "doc_id": doc[back],
-                            "place": (first << 32 | strings << 8 | known << 1 | news)[back]})
+        back = np.argsort(order)  # in the order of the texts again
+        key, name, doc, first, strings, known, news = (x[back] for x in (key, name, doc, first, strings, known, news))
+        # Repeated triples that follow each other are one run, of bounded length.
+        goes_on = (known[1:] == REPEATED) & (known[:-1] == REPEATED) & (doc[1:] == doc[:-1]) & (
+            first[1:] == first[:-1] + strings[:-1]) & (first[1:] >> 22 == first[:-1] >> 22)
+        runs = np.flatnonzero(np.r_[True, ~goes_on])
+        place = first[runs] << 32 | np.add.reduceat(strings, runs) << 8 | known[runs] << 1 | news[runs]
+        yield pd.DataFrame({"key": key[runs], "name": name[runs], "doc_id": doc[runs], "place": place})
 
 
 def _judged_triples(docs: DataFrame) -> DataFrame:
@@ -152,7 +157,7 @@ def _judged_triples(docs: DataFrame) -> DataFrame:
     rows = sampled.select("*", F.min(told("doc_id")).over(named).alias("holder"),
                           (F.min(told("name")).over(core) != F.max(told("name")).over(core)).alias("several"))
     first = F.shiftright("place", 32)
-    rows = rows.select("doc_id", first.cast("int").alias("first"), F.shiftright("place", 8).bitwiseAND(F.lit(0xFF)).cast("int").alias("strings"),
+    rows = rows.select("doc_id", first.cast("int").alias("first"), F.shiftright("place", 8).bitwiseAND(F.lit(0xFFFFFF)).cast("int").alias("strings"),
                        F.shiftright("place", 1).bitwiseAND(F.lit(3)).cast("int").alias("known"), news.alias("news"), "holder", "several", "name",
                        F.when(news, F.col("key")).otherwise(F.col("key").bitwiseXOR(F.shiftleft(first, 32).bitwiseOR(first))).alias("core"))
     verdict = F.when((F.col("known") == REPEATED) | (F.col("news") & (F.col("holder") < F.col("doc_id"))), REPEATED).when(
