@@ -16,53 +16,46 @@ def _first_match(entries: Column, needle: str) -> Column:
     return F.get(F.filter(entries, lambda e: e["key"].contains(needle)), 0)
 
 
-def key_search(doc: Column, needle: str) -> dict[str, Column]:
-    """found, matched_key and value_json of the two-level key search over one JSON document.
+def with_key_search(docs: DataFrame, json_col: str, needle: str) -> DataFrame:
+    """``docs`` with found, matched_key and value_json of the two-level key search over one JSON document.
 
     Keys are scanned in document order (``from_json`` to a map keeps it). A matching top-level key
     wins at once; otherwise the first match inside the last object section that has one. A falsy
-    winner means not found. Everything runs inside the row: no explode, no shuffle.
+    winner means not found. Everything runs inside the row: no explode, no shuffle. Each parse is a
+    column of its own, so that later steps refer to it instead of holding copies of it.
     """
-    trimmed = J.trim_ws(doc)
-    valid = J.parse_json_strict(trimmed).isNotNull() & (J.root_char(trimmed) == "{")
-    raw = F.when(valid, F.from_json(trimmed, "map<string,string>"))
-    typed = F.when(valid, F.from_json(trimmed, "map<string,variant>"))
-    top = F.map_entries(raw)
-    top_hit = _first_match(top, needle)
-
-    def section_hit(e):
-        is_object = J.variant_type(F.element_at(typed, e["key"])).startswith("OBJECT")
-        inner = F.map_entries(F.from_json(e["value"], "map<string,string>"))
-        hit = _first_match(inner, needle)
-        return F.when(is_object & hit.isNotNull(),
-                      F.struct(hit["key"].alias("key"), e["value"].alias("section")))
-
-    nested = F.filter(F.transform(top, section_hit), lambda s: s.isNotNull())
-    last_nested = F.get(F.reverse(nested), 0)
-    key = F.coalesce(top_hit["key"], last_nested["key"])
-    value = F.when(top_hit.isNotNull(), F.element_at(typed, top_hit["key"])).otherwise(
-        F.element_at(F.from_json(last_nested["section"], "map<string,variant>"), last_nested["key"]))
-    found = key.isNotNull() & ~J.is_falsy(value)
-    return {
-        "found": F.coalesce(found, F.lit(False)),
-        "matched_key": F.when(found, key),
-        "value_json": F.when(found, F.to_json(value)),
-    }
+    steps = docs.withColumn("_text", J.trim_ws(F.col(json_col))).withColumn("_parsed", J.parse_enclosed(F.col("_text")))
+    valid = J.parse_json_strict(F.col("_text"), F.col("_parsed")).isNotNull() & (J.root_char(F.col("_text")) == "{")
+    steps = steps.withColumn("_valid", valid)
+    steps = steps.withColumn("_raw", F.map_entries(F.when(F.col("_valid"), F.from_json("_text", "map<string,string>"))))
+    steps = steps.withColumn("_typed", F.when(F.col("_valid"), F.from_json("_text", "map<string,variant>")))
+
+    def section_hit(entry: Column) -> Column:
+        is_object = J.variant_type(F.element_at("_typed", entry["key"])).startswith("OBJECT")
+        inner = F.map_entries(F.from_json(entry["value"], "map<string,string>"))
+        return F.struct(F.when(is_object, _first_match(inner, needle))["key"].alias("key"), entry["value"].alias("section"))
+
+    steps = steps.withColumn("_top", _first_match(F.col("_raw"), needle)["key"]).withColumn(
+        "_sections", F.when(F.col("_top").isNull(), F.transform("_raw", section_hit)))
+    steps = steps.withColumn("_nested", F.get(F.reverse(F.filter("_sections", lambda s: s["key"].isNotNull())), 0))
+    nested_value = F.element_at(F.from_json(F.col("_nested.section"), "map<string,variant>"), F.col("_nested.key"))
+    steps = steps.withColumn("_value", F.when(F.col("_top").isNotNull(), F.element_at("_typed", F.col("_top"))).otherwise(nested_value))
+    steps = steps.withColumn("_key", F.coalesce("_top", "_nested.key"))
+    steps = steps.withColumn("found", F.coalesce(F.col("_key").isNotNull() & ~J.is_falsy(F.col("_value")), F.lit(False)))
+    return steps.select(*docs.columns, "found", F.when(F.col("found"), F.col("_key")).alias("matched_key"),
+                        F.when(F.col("found"), F.to_json("_value")).alias("value_json"))
 
 
 def json_key_search(docs: DataFrame, needle: str = INSERT_OPERATION_KEY, json_col: str = "doc") -> DataFrame:
     """For each document, the value under the first key containing ``needle`` (two levels)."""
-    r = key_search(F.col(json_col), needle)
-    return docs.select("doc_id", r["found"].alias("found"), r["matched_key"].alias("matched_key"),
-                       r["value_json"].alias("value_json"))
+    return with_key_search(docs.select("doc_id", json_col), json_col, needle).drop(json_col)
 
 
 def api_description_search(docs: DataFrame, needle: str = INSERT_OPERATION_KEY) -> DataFrame:
     """The key search over each source's latest document (greatest fetched_at, then doc_id)."""
     latest = docs.groupBy("source_url").agg(F.max(F.struct("fetched_at", "doc_id", "doc")).alias("l"))
-    r = key_search(F.col("l.doc"), needle)
-    return latest.select("source_url", F.col("l.doc_id").alias("doc_id"), r["found"].alias("found"),
-                         r["value_json"].alias("value_json"), r["matched_key"].alias("matched_key"))
+    latest = latest.select("source_url", F.col("l.doc_id").alias("doc_id"), F.col("l.doc").alias("doc"))
+    return with_key_search(latest, "doc", needle).select("source_url", "doc_id", "found", "value_json", "matched_key")
 
 
 def api_operation_index(docs: DataFrame) -> DataFrame:
