@@ -5,6 +5,9 @@ signatures; each candidate is then verified with the exact Jaccard similarity of
 sets (64-bit hashes of the shingles), so reported similarities are exact and no pair below the
 threshold is returned. With 20 bands of 5 values a pair at similarity 0.9 becomes a candidate
 with probability above 0.9999.
+
+Documents with equal shingle sets are compared as one: only the sets are banded and verified, and
+their members are put in at the end.
 """
 
 from __future__ import annotations
@@ -75,26 +78,30 @@ def similar_pairs(docs: DataFrame, key_cols: list[str], text_col: str, threshold
     # be pushed below and copy the shingling into the filter.
     keyed = keyed.withColumn("sig", minhash(F.col("sh"), bands * rows_per_band)).where(
         F.col("sig").isNotNull())
+    keyed = keyed.withColumn("sh", F.sort_array("sh")).withColumn("set_id", F.struct(F.xxhash64("sh"), F.hash("sh"), F.size("sh")))
     # Signatures feed both the banding and the verification: they are written once as a table in
     # the shared folder and read back, which also cuts the lineage.
     spark = keyed.sparkSession
     path = new_work_path(spark, "minhash-signatures")
     keyed.write.parquet(path)
     keyed = spark.read.parquet(path)
-    band_rows = keyed.select("k", F.posexplode(F.transform(
+    members = keyed.select("set_id", "k")
+    sets = keyed.join(members.groupBy("set_id").agg(F.min("k").alias("k")), ["set_id", "k"], "left_semi")
+    band_rows = sets.select("set_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket"))
-    a = band_rows.select(F.col("k").alias("ka"), "band", "bucket")
-    b = band_rows.select(F.col("k").alias("kb"), "band", "bucket")
-    candidates = a.join(b, ["band", "bucket"]).where(F.col("ka") < F.col("kb")).select("ka", "kb").distinct()
-    sets_a = keyed.select(F.col("k").alias("ka"), F.col("sh").alias("sa"))
-    sets_b = keyed.select(F.col("k").alias("kb"), F.col("sh").alias("sb"))
-    scored = candidates.join(sets_a, "ka").join(sets_b, "kb")
+    one, other = (band_rows.withColumnRenamed("set_id", name) for name in ("set_a", "set_b"))
+    candidates = one.join(other, ["band", "bucket"]).where("set_a < set_b").select("set_a", "set_b").distinct()
+    scored = candidates.join(sets.select(F.col("set_id").alias("set_a"), F.col("sh").alias("sa")), "set_a").join(
+        sets.select(F.col("set_id").alias("set_b"), F.col("sh").alias("sb")), "set_b")
     # Sizes must be within the threshold ratio before the sets can be that similar.
     scored = scored.where(F.least(F.size("sa"), F.size("sb")) >= threshold * F.greatest(F.size("sa"), F.size("sb")))
     inter = F.size(F.array_intersect("sa", "sb"))
     jac = inter / (F.size("sa") + F.size("sb") - inter)
-    scored = scored.select("ka", "kb", jac.cast("double").alias("jaccard")).where(F.col("jaccard") >= threshold)
-    out = scored.select(*[F.col(f"ka.{c}").alias(f"{c}_a") for c in key_cols],
-                        *[F.col(f"kb.{c}").alias(f"{c}_b") for c in key_cols], "jaccard")
-    return out
+    scored = scored.select("set_a", "set_b", jac.cast("double").alias("jaccard")).where(F.col("jaccard") >= threshold)
+    in_a, in_b = (members.toDF(f"set_{side}", f"k{side}") for side in "ab")
+    between = scored.join(in_a, "set_a").join(in_b, "set_b").select(
+        F.least("ka", "kb").alias("ka"), F.greatest("ka", "kb").alias("kb"), "jaccard")
+    within = in_a.join(in_b, F.col("set_a") == F.col("set_b")).where("ka < kb").select("ka", "kb", F.lit(1.0).alias("jaccard"))
+    return between.union(within).select(*[F.col(f"ka.{c}").alias(f"{c}_a") for c in key_cols],
+                                        *[F.col(f"kb.{c}").alias(f"{c}_b") for c in key_cols], "jaccard")

@@ -257,3 +257,13 @@ def test_ack_dispatch_is_both_feeds(spark, tables_dir):
     want = {("publication", str(p)): m for p, (_, m) in brute.ack_batches(tables_dir).items()}
     want.update({("distribution", c): {"NumeroProcesso": c} for c in brute.ack_cases(tables_dir)})
     assert got == want
+
+
+def test_equal_texts_are_paired_with_each_other_and_with_near_ones(spark):
+    # Made-up record texts for the test: three copies and a corrected republication.
+    from feedrelay.operators.similarity import similar_pairs
+    base = " ".join(f"palavra{i} termo{i % 7}" for i in range(120))
+    docs = [("publication", key, text) for key, text in (("1", base), ("2", base), ("3", base), ("4", base.replace("palavra60", "outra")))]
+    df = spark.createDataFrame(docs, "feed string, item_key string, texto string")
+    got = [(r.item_key_a, r.item_key_b, r.jaccard == 1) for r in similar_pairs(df, ["feed", "item_key"], "texto", 0.9).collect()]
+    assert sorted(got) == [("1", "2", True), ("1", "3", True), ("1", "4", False), ("2", "3", True), ("2", "4", False), ("3", "4", False)]
