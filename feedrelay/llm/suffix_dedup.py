@@ -163,10 +163,10 @@ def _judged_triples(docs: DataFrame) -> DataFrame:
 
 
 def _half_alike(mixed: DataFrame) -> DataFrame:
-    """Of mixed triples, those whose core goes on like that of another one to the left or right."""
+    """Of mixed triples, those whose core goes on to the left or right as it does in another document."""
     side = lambda k: F.struct(F.lit(k).alias("side"), F.shiftright("name", 16 * k).bitwiseAND(F.lit(0xFFFF)).alias("context"))
     sides = mixed.withColumn("side", F.explode(F.array(side(0), side(1))))
-    alike = sides.groupBy("core", "side").agg(F.min("name").alias("one"), F.max("name").alias("other")).where("one != other").select("core", "side")
+    alike = sides.groupBy("core", "side").agg(F.min("doc_id").alias("one"), F.max("doc_id").alias("other")).where("one != other").select("core", "side")
     return sides.join(alike, ["core", "side"]).select("doc_id", "first", "strings").distinct()
 
 

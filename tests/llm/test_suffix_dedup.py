@@ -48,5 +48,16 @@ def test_matches_a_plain_version(spark, monkeypatch, piece, held):
     assert len(got) == len(texts) and any(n > 1 for _, n in got.values())
 
 
+def test_copies_in_other_tasks_than_their_line_in_other_surroundings(spark):
+    rng = random.Random(5)
+    said = lambda size: " ".join(words(rng, 20))[:size]
+    copies = [(said(32), said(30)) for _ in range(40)]
+    task = lambda: [start + line for start, line in copies] + [said(40) + line + said(40) for _, line in copies for _ in range(3)]
+    texts = task() + task()
+    docs = documents(spark, texts).coalesce(2)  # a half for each task
+    got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in suffix_dedup.remove_repeats(docs).collect()}
+    assert got == dict(enumerate(plain(texts)))
+
+
 def test_empty_table(spark):
     assert suffix_dedup.remove_repeats(documents(spark, [])).count() == 0
