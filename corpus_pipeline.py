@@ -44,9 +44,12 @@ def no_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def no_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that give away no benchmark item."""
-    leaks = keep(decontamination.find_leaks(docs, corpus_table(spark, tables_dir, "benchmark")).select("doc_id").distinct(), "leaking-documents")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that give away no benchmark item. Each row is judged by its own text, so rows are known
+    by id and text together: ids may be missing or repeat."""
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    found = decontamination.find_leaks(docs.select(row.alias("doc_id"), "text"), corpus_table(spark, tables_dir, "benchmark"))
+    leaks = keep(found.select(F.col("doc_id").alias("row")).distinct(), "leaking-documents")
+    return docs.join(leaks, row == leaks["row"], "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
