@@ -11,6 +11,7 @@ Defined cases: null and empty texts have no words and no labels. Rows that repea
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -91,9 +92,9 @@ class LicenseScanner:
         for state in sorted(range(1, len(self.whole)), key=self.automaton.length.__getitem__):
             self.whole[state] += self.whole[self.automaton.link[state]]
 
-    def scan(self, text: bytes) -> tuple[int, list[tuple[int, int, str]], dict[str, tuple[float, int, int]]]:
+    def scan(self, text: bytes) -> tuple[int, list[tuple[int, int, str]], dict[str, list[tuple[float, int, int]]]]:
         """Words of the text; its phrases as (first word, last word, label); and the notices found,
-        by label, as (share covered, first word, last word)."""
+        by label, as (share covered, first word, last word) of each place."""
         following, link, length = self.automaton.next, self.automaton.link, self.automaton.length
         state = size = at = 0
         phrases, runs = [], []
@@ -119,9 +120,11 @@ class LicenseScanner:
             runs.append((at - size, size, state))
         return at, phrases, self._chained(runs)
 
-    def _chained(self, runs: list[tuple[int, int, int]]) -> dict[str, tuple[float, int, int]]:
-        """Runs put together where text and notice both go on; the best chain of each label."""
-        best: dict[str, tuple[float, int, int]] = {}
+    def _chained(self, runs: list[tuple[int, int, int]]) -> dict[str, list[tuple[float, int, int]]]:
+        """Runs put together where text and notice both go on: by label, the chains that cover enough
+        of their notice, in the order of the text. Of those that overlap, as a licence's wordings do,
+        the best one."""
+        finished: list[tuple[float, int, int, str]] = []
         open_chains: dict[int, list[int]] = defaultdict(lambda: [0, 0, -1, -1])  # words, first, last, place in the notice
         for start, size, state in runs:
             ends = defaultdict(list)
@@ -135,12 +138,18 @@ class LicenseScanner:
                     # Words that two runs share count once.
                     chain = [words + min(size, on[0] - place, start + size - 1 - last), first, start + size - 1, on[0]]
                 else:
+                    if words:
+                        finished.append((words / self.sizes[notice], first, last, self.labels[notice]))
                     chain = [size, start, start + size - 1, min(places)]
                 open_chains[notice] = chain
-                cover, label = chain[0] / self.sizes[notice], self.labels[notice]
-                if cover >= LEAST_COVER and cover > best.get(label, (0,))[0]:
-                    best[label] = (cover, chain[1], chain[2])
-        return best
+        finished += [(words / self.sizes[notice], first, last, self.labels[notice]) for notice, (words, first, last, _) in open_chains.items()]
+        found: dict[str, list[tuple[float, int, int]]] = defaultdict(list)
+        for cover, first, last, label in sorted((c for c in finished if c[0] >= LEAST_COVER), key=lambda c: (-c[0], c[1], c[2])):
+            spans = found[label]
+            at = bisect(spans, first, key=lambda s: s[1])
+            if (not at or spans[at - 1][2] < first) and (at == len(spans) or last < spans[at][1]):
+                spans.insert(at, (cover, first, last))
+        return dict(found)
 
 
 def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
@@ -156,7 +165,7 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
             yield pd.DataFrame({
                 "n_words": [n for n, _, _ in found],
                 "phrases": [[{"label": label, "first_word": a, "last_word": b, "cover": 1.0} for a, b, label in p] for _, p, _ in found],
-                "notices": [[{"label": label, "first_word": a, "last_word": b, "cover": c} for label, (c, a, b) in n.items()]
+                "notices": [[{"label": label, "first_word": a, "last_word": b, "cover": c} for label, spans in n.items() for c, a, b in spans]
                             for _, _, n in found]}, columns=["n_words", "phrases", "notices"])
 
     return docs.select("doc_id", scan(utf8(F.col("text"))).alias("found")).select("doc_id", "found.*")

@@ -24,7 +24,17 @@ def test_license_phrases_and_notices(spark):
     assert [n.label for n in got[23].notices] == ["bsd"] and got[23].notices[0].cover == 1
     scanner = licenses.LicenseScanner(PHRASES, TEMPLATES)
     changed = TEMPLATES["mit"][0].replace("free of charge", "gratis").replace("merge, ", "")
-    assert 0.8 < scanner.scan(changed.encode())[2]["mit"][0] < 1
+    assert 0.8 < scanner.scan(changed.encode())[2]["mit"][0][0] < 1
+
+
+def test_every_place_of_a_notice_is_found(spark):
+    rng = random.Random(6)
+    notice, other = TEMPLATES["mit"][0], TEMPLATES["bsd"][0]
+    parts = [" ".join(words(rng, 30)), notice, " ".join(words(rng, 40)), other, " ".join(words(rng, 20)), notice, notice]
+    ends = [len("".join(c if c.isalnum() else " " for c in " ".join(parts[:k])).split()) for k in range(len(parts) + 1)]
+    (row,) = licenses.license_spans(documents(spark, [" ".join(parts)])).collect()
+    assert sorted((n.first_word, n.last_word, n.label, n.cover) for n in row.notices) == [
+        (ends[k], ends[k + 1] - 1, label, 1.0) for k, label in ((1, "mit"), (3, "bsd"), (5, "mit"), (6, "mit"))]
 
 
 def test_leaks_are_found_and_retrieval_is_complete(spark):
