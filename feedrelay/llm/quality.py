@@ -120,7 +120,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class:
 
     sample = labelled_sample(docs, labels, label, per_class).orderBy(F.xxhash64("doc_id"), "doc_id")
     got = sample.mapInPandas(prepared, "rows binary, weights binary, label int").collect()
-    bad, good = (labels.where(F.col(label) == c).count() for c in (0, 1))
+    bad, good = (labels.where((F.col(label) == c) & ~held_out(F.col("doc_id"))).count() for c in (0, 1))
     return fit([(np.frombuffer(r.rows, "<u4"), np.frombuffer(r.weights, "<f4"), r.label) for r in got], max(1, good) / max(1, bad))
 
 

@@ -29,6 +29,13 @@ def test_quality_of_held_out_documents(spark):
     assert accuracy(spark, quality, *labelled(spark, make), 0.5)[1] > 0.97
 
 
+def test_quality_learns_nothing_from_held_out_labels(spark):
+    docs, labels = labelled(spark, lambda rng, good: " ".join(words(rng, 20)) + " good" * good, 90)
+    turned = labels.withColumn("mark", F.when(held_out(F.col("doc_id")), 1).otherwise(F.col("mark")))
+    one, other = (quality.learn(docs, known, "mark") for known in (labels, turned))
+    assert one.bias == other.bias and (one.worth == other.worth).all()
+
+
 def test_toxicity_of_held_out_documents_and_group_names(spark):
     def make(rng, toxic):
         text = words(rng, 80, 400)
