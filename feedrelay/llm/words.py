@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
+
+import numpy as np
 
 #: Maps A-Z to a-z, keeps a-z, 0-9 and every byte of a non-ASCII character, and blanks the rest.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 #: Maps A-Z to a-z and ASCII white space to a blank, and keeps the rest.
 LOWER = bytes(c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in range(256))
+#: Maps ASCII white space to a blank, and keeps the rest.
+SPACED = bytes(32 if 9 <= c <= 13 else c for c in range(256))
 PIECE = 1 << 21
 
 
@@ -26,3 +32,13 @@ def folded_pieces(text: bytes, fold: bytes = FOLD, size: int = PIECE) -> Iterato
             piece = piece[:piece.rfind(b" ")]
         at += len(piece)
         yield piece
+
+
+def word_codes(text: bytes) -> tuple[np.ndarray, list[bytes]]:
+    """The text's words, which ASCII white space parts, as numbers, and the word that each number stands for."""
+    numbers: dict[bytes, int] = defaultdict(count().__next__)
+    codes = [np.zeros(0, np.int64)]
+    for piece in folded_pieces(text, SPACED):
+        words = piece.split()
+        codes.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+    return np.concatenate(codes), list(numbers)
