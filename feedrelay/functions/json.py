@@ -33,7 +33,10 @@ def accept_repeated_keys(spark: SparkSession) -> None:
 
 
 def parse_enclosed(trimmed: Column) -> Column:
-    """The text parsed as a value inside an object of two keys, so that text after the value shows."""
+    """The text parsed as a value inside an object of two keys, so that text after the value shows.
+
+    Every strict parse comes through here, so repeated keys count alike in all jobs of a session."""
+    accept_repeated_keys(SparkSession.active())
     return F.try_parse_json(F.concat(F.lit('{"~v":'), trimmed, F.lit(',"~end":1}')))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedrelay.operators.acks import acks_owed
+from feedrelay.operators.history import HISTORY, HISTORY_COLUMNS
 from feedrelay.plans import acks as AK
 from feedrelay.plans import api_docs as AD
 from feedrelay.plans import ledger as LG
@@ -17,7 +18,10 @@ from feedrelay.plans import portal as PO
 from feedrelay.plans import records as RR
 from feedrelay.plans import relay as RL
 from feedrelay.plans import settings as ST
+from feedrelay.session import new_work_path
 from feedrelay.sources.tables import read_table
+from feedrelay.streaming.incremental import merge_record_history
+from feedrelay.streaming.versioned import read_current
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -84,6 +88,14 @@ def top_folders(spark, tables_dir): return RR.top_folders(*_pd(spark, tables_dir
 def record_dedup(spark, tables_dir): return RR.record_dedup(_t(spark, tables_dir, "feed_polls"))
 def changed_records(spark, tables_dir): return RR.changed_records(_t(spark, tables_dir, "feed_polls"))
 def record_latest_version(spark, tables_dir): return RR.record_latest_version(_t(spark, tables_dir, "feed_polls"))
+def record_history(spark, tables_dir):
+    """The history is written as a table, which polls that land later are merged into."""
+    path = new_work_path(spark, "record-history")
+    merge_record_history(spark, _t(spark, tables_dir, "feed_polls"), path, 0)
+    return read_current(spark, path, HISTORY).select(*HISTORY_COLUMNS)
+
+
+def case_timeline(spark, tables_dir): return RR.case_timeline(*_pd(spark, tables_dir))
 def case_index(spark, tables_dir): return RR.case_index(_t(spark, tables_dir, "feed_polls"))
 def records_per_case_top(spark, tables_dir): return RR.records_per_case_top(_t(spark, tables_dir, "feed_polls"))
 def record_date_parse(spark, tables_dir): return RR.record_date_parse(_t(spark, tables_dir, "feed_polls"))

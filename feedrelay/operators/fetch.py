@@ -18,7 +18,6 @@ from feedrelay.operators.delivery import DEFAULT_TIMEOUT, Transport
 from feedrelay.sources.tables import FEED_POLLS
 
 # Path of each provider's query endpoint below an account's base URL.
-ACCOUNT_IDS = 1 << 20  # poll ids set aside for one run
 FEED_PATHS = {"publication": "ConsultarPublicacoes", "distribution": "ConsultarDistribuicoes"}
 
 
@@ -28,10 +27,10 @@ def feed_fetch(accounts: DataFrame, run_id: int, transport_factory: Callable[[],
     """Landed poll rows (the feed_polls schema) for every account, inactive ones included.
 
     ``basic_auth(account_id, login)`` builds the Authorization header on the executor.
-    poll_id is made of run_id and account_id: stable across task retries, and rising from run to
-    run as long as run_id does, which keeps the polls of a time together.
+    poll_id is a hash of all of run_id, account_id and feed: stable across task retries, and different for
+    every request. Its sign bit is cleared, since stored poll ids are not negative.
     """
-    poll_id = F.lit(run_id * ACCOUNT_IDS) + F.pmod("account_id", F.lit(ACCOUNT_IDS))
+    poll_id = F.xxhash64(F.lit(run_id).cast("bigint"), "account_id", "feed").bitwiseAND(F.lit((1 << 63) - 1))
     reqs = accounts.select(
         poll_id.alias("poll_id"), "account_id", "feed", "login",
         F.concat(F.regexp_replace("base_url", "/+$", ""), F.lit("/"),

@@ -9,6 +9,7 @@ from feedrelay.functions import json as J
 from feedrelay.functions import records as R
 from feedrelay.functions import time as TM
 from feedrelay.operators import envelopes as E
+from feedrelay.operators import history as H
 from feedrelay.operators import ledger as L
 from feedrelay.operators import records as RC
 
@@ -38,6 +39,42 @@ def record_latest_version(polls: DataFrame) -> DataFrame:
     return v.select("feed", "item_key", "poll_id", "pos", "polled_at", "case_no", "folder", "item")
 
 
+def history_copies(polls: DataFrame) -> DataFrame:
+    """Every copy of every record with its content and a digest of it."""
+    return RC.record_copies(polls).select(*RC.RECORD, "polled_at", "poll_id", "pos", "item", F.sha2("item", 256).alias("digest"))
+
+
+def record_history(polls: DataFrame) -> DataFrame:
+    """Every version of every record with the time it was in force."""
+    return H.versions_of(history_copies(polls)).select(*H.HISTORY_COLUMNS)
+
+
+def record_as_of(history: DataFrame, moment) -> DataFrame:
+    """The version of each record that was in force at a moment (a timestamp column or literal)."""
+    return history.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
+
+
+def case_timeline(polls: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Events of each court case: records served and corrected (each version, with its title), delivered
+    and rejected (once each). A record belongs to the case that its latest version names. The records'
+    JSON is read for case number and title before the shuffle, and only these travel."""
+    copies = E.feed_union(polls, keep=("polled_at",), dedup=False, derive=RC.pick(["case_no", "descricao"])).where("item_key IS NOT NULL")
+    copies = copies.select(*RC.RECORD, "polled_at", "poll_id", "pos", F.sha2("item", 256).alias("digest"), "case_no", "descricao")
+    versions = H.versions_of(copies, carry=("case_no", "descricao"))
+    # All copies of a version are equal, so the last version's case number is that of the latest copy.
+    latest_first = Window.partitionBy(*RC.RECORD).orderBy(F.desc("version"))
+    versions = versions.withColumn("case_key", R.case_key(F.first("case_no").over(latest_first))).where("case_key IS NOT NULL")
+    served = versions.select("case_key", F.col("valid_from").alias("happened_at"), F.when(F.col("version") == 1, "served").otherwise("corrected").alias("event"),
+                             *RC.RECORD, "version", F.col("descricao").alias("title"))
+    firsts = ledger.groupBy(*RC.RECORD).agg(F.min(F.when(L.delivered(F.col("status")), F.col("sent_at"))).alias("delivered"),
+                                            F.min(F.when(L.rejected(F.col("status")), F.col("sent_at"))).alias("rejected"))
+    # A record has one version 1, so the join gives each ledger event once.
+    sent = versions.where("version = 1").select("case_key", *RC.RECORD).join(firsts, RC.RECORD).select(
+        "case_key", *RC.RECORD, F.explode(F.create_map(F.lit("delivered"), "delivered", F.lit("rejected"), "rejected")).alias("event", "happened_at"))
+    sent = sent.where("happened_at IS NOT NULL").select("case_key", "happened_at", "event", *RC.RECORD, F.lit(None).cast("int").alias("version"), F.lit(None).cast("string").alias("title"))
+    return served.unionByName(sent)
+
+
 def _case_records(polls: DataFrame) -> DataFrame:
     v = RC.latest_versions(polls, ["case_no", "folder"])
     return v.withColumn("case_key", R.case_key(F.col("case_no"))).where(F.col("case_key").isNotNull())
