@@ -10,9 +10,9 @@ that honours it. Results are rows of the ledger; a failure never stops the other
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import time
-import urllib.error
-import urllib.request
+import urllib.parse
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -43,14 +43,57 @@ ATTEMPT_SCHEMA = T.StructType([
 ])
 
 
-def http_transport(method: str, url: str, headers: dict, body: bytes | None, timeout: float) -> tuple[int, str]:
-    """Plain HTTP(S) client from the standard library; HTTP errors are replies, not exceptions."""
-    req = urllib.request.Request(url, data=body, headers=headers, method=method)
-    try:
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
+def _connect(scheme: str, host: str, timeout: float) -> http.client.HTTPConnection:
+    kind = http.client.HTTPSConnection if scheme == "https" else http.client.HTTPConnection
+    return kind(host, timeout=timeout)
+
+
+class HttpTransport:
+    """HTTP(S) client from the standard library that keeps one connection to each host open.
+
+    A connection that the host closed between two requests is opened again and the request repeated, once;
+    its idempotency key tells the receiver. HTTP errors are replies, not exceptions. Redirects are followed
+    as browsers do, and credentials go to no other host than the one asked."""
+
+    def __init__(self, connect: Callable[[str, str, float], http.client.HTTPConnection] = _connect, redirects: int = 10):
+        self.connect, self.redirects = connect, redirects
+        self.open: dict[tuple[str, str], http.client.HTTPConnection] = {}
+
+    def _exchange(self, method: str, url: str, headers: dict, body: bytes | None, timeout: float) -> tuple[int, str | None, bytes]:
+        parts = urllib.parse.urlsplit(url)
+        place = parts.scheme, parts.netloc
+        target = urllib.parse.urlunsplit(("", "", parts.path or "/", parts.query, ""))
+        while True:
+            lasting = place in self.open
+            connection = self.open.get(place) or self.connect(*place, timeout)
+            try:
+                connection.request(method, target, body, headers)
+                reply = connection.getresponse()
+                text = reply.read()
+            except Exception as problem:
+                connection.close()
+                self.open.pop(place, None)
+                if lasting and isinstance(problem, (ConnectionError, http.client.BadStatusLine)):
+                    continue  # closed while idle
+                raise
+            if reply.will_close:
+                connection.close()
+                self.open.pop(place, None)
+            else:
+                self.open[place] = connection
+            return reply.status, reply.getheader("Location"), text
+
+    def __call__(self, method: str, url: str, headers: dict, body: bytes | None, timeout: float) -> tuple[int, str]:
+        for _ in range(self.redirects + 1):
+            status, location, text = self._exchange(method, url, headers, body, timeout)
+            if not location or not (status in (301, 302, 303) or status in (307, 308) and method == "GET"):
+                return status, text.decode("utf-8", errors="replace")
+            before, url = urllib.parse.urlsplit(url), urllib.parse.urljoin(url, location)
+            method, body = "GET", None
+            after = urllib.parse.urlsplit(url)
+            private = {"authorization"} if (before.scheme, before.netloc) != (after.scheme, after.netloc) else set()
+            headers = {k: v for k, v in headers.items() if k.lower() not in private | {"content-type", "content-length"}}
+        raise http.client.HTTPException("too many redirects")
 
 
 def _send_partition(batches: Iterator[pd.DataFrame], url: str, run_id: int,

@@ -55,6 +55,17 @@ def send_plan(polls: DataFrame, ledger: DataFrame | None, with_record_fields: bo
     return todo.select(*SEND_COLUMNS, *(["case_no", "folder_id"] if with_record_fields else []))
 
 
+def fetched_send_plan(polls: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Records of freshly fetched polls that were never delivered, each once from its first copy by
+    (account_id, pos), in the shape delivery takes, with the account that served them."""
+    fields = ["poll_id", "payload", "case_no", "folder_id"]
+    derive = {"payload": P.payload_json, "case_no": RC.FIELDS["case_no"], "folder_id": RC.FIELDS["folder"]}
+    items = E.feed_union(polls, keep=("account_id",), dedup=False, derive=derive).where(F.col("item_key").isNotNull())
+    first = items.groupBy(*L.RECORD).agg(F.min(F.struct("account_id", "pos", *fields)).alias("first")).select(*L.RECORD, "first.*")
+    todo = first.join(L.delivered_records(ledger), L.RECORD, "left_anti")
+    return todo.withColumn("idempotency_key", idempotency_key(F.col("feed"), F.col("item_key")))
+
+
 def pending_items(polls: DataFrame, ledger: DataFrame) -> DataFrame:
     """One copy of each record the ledger does not show delivered, with copy count and whether
     it was ever attempted."""

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from feedrelay.operators import acks as A
 from feedrelay.operators import delivery as D
+from feedrelay.operators.fetch import feed_fetch
 from feedrelay.plans import ledger as LG
 from feedrelay.plans import relay as RL
 from feedrelay.plans.settings import relay_settings_check
-from feedrelay.sources.files import read_or_empty
+from feedrelay.sources.files import read_or_empty, written_once
+from feedrelay.sources.landing import land_polls
 from feedrelay.sources.tables import DELIVERIES
 
 
@@ -47,6 +49,59 @@ def check_settings(settings: DataFrame, environment: str) -> None:
         raise MissingSettings(f"missing settings for {environment!r}: {row.missing}")
 
 
+#: The steps of a whole run, in order.
+RUN_STEPS = ("fetch", "land", "plan", "deliver", "acknowledge")
+
+
+@dataclass
+class RunStore:
+    """Where a relay keeps its tables. ``runs`` holds what a run has to remember until it is finished."""
+    runs: str
+    landed: str
+    quarantine: str
+    ledger: str
+    ack_log: str
+
+
+def fetch_and_relay(spark: SparkSession, accounts: DataFrame, store: RunStore, run_id: int, targets: RelayTargets,
+                    feed_transport: Callable[[], D.Transport], transport_factory: Callable[[], D.Transport],
+                    account_auth: Callable[[int, str], str], auth_header: Callable[[], str], basic_auth: Callable[[str], str],
+                    settings: DataFrame, environment: str, concurrency: int | None = None,
+                    done: Callable[[str], None] = lambda step: None) -> DataFrame:
+    """One whole run: fetch every account's feed, land the replies, plan what was never delivered, deliver
+    it and acknowledge. Returns the plan. ``done`` hears of each finished step.
+
+    A run that stopped is started again with its run_id and goes on at the step where it stopped. The
+    replies and the plan are written before they are used, so providers aren't asked again and the same
+    records are sent. Landing skips polls that are landed, delivery skips records that the ledger shows as
+    tried in this run, and acknowledgements are sent until their log shows them as accepted. Only documents
+    posted in a delivery that stopped before its ledger rows were written are posted again, under the same
+    idempotency keys."""
+    check_settings(settings, environment)
+    place = f"{store.runs}/run={run_id}"
+    fetched = written_once(spark, f"{place}/fetched", lambda: feed_fetch(accounts, run_id, feed_transport, account_auth, concurrency))
+    done("fetch")
+    land_polls(fetched, store.landed, store.quarantine)
+    done("land")
+    ledger = read_ledger(spark, store.ledger)
+    plan = written_once(spark, f"{place}/plan", lambda: RL.fetched_send_plan(fetched, ledger))
+    done("plan")
+    todo = plan.join(ledger.where(F.col("run_id") == run_id), ["feed", "item_key"], "left_anti")
+    if not todo.isEmpty():
+        D.deliver(todo, targets.document_url, run_id, transport_factory, auth_header, concurrency).write.mode("append").parquet(store.ledger)
+    done("deliver")
+    _acknowledge(spark, store.ledger, store.ack_log, targets, transport_factory, basic_auth)
+    done("acknowledge")
+    return plan
+
+
+def _acknowledge(spark: SparkSession, ledger_path: str, ack_log_path: str, targets: RelayTargets,
+                 transport_factory: Callable[[], D.Transport], basic_auth: Callable[[str], str]) -> None:
+    """Send every acknowledgement that the ledger owes and the log doesn't show as accepted."""
+    acks = A.acks_owed(read_ledger(spark, ledger_path), read_or_empty(spark, ack_log_path, D.ACK_SCHEMA))
+    D.send_acks(acks, targets.ack_endpoints, transport_factory, basic_auth).write.mode("append").parquet(ack_log_path)
+
+
 def run_relay(spark: SparkSession, polls: DataFrame, ledger_path: str, ack_log_path: str, run_id: int,
               targets: RelayTargets, transport_factory: Callable[[], D.Transport],
               auth_header: Callable[[], str], basic_auth: Callable[[str], str],
@@ -66,8 +121,6 @@ def run_relay(spark: SparkSession, polls: DataFrame, ledger_path: str, ack_log_p
         plan = RL.send_plan(polls, ledger, with_record_fields=True)
     attempts = D.deliver(plan, targets.document_url, run_id, transport_factory, auth_header, concurrency, ledger=ledger)
     attempts.write.mode("append").parquet(ledger_path)
-    written = read_ledger(spark, ledger_path)
-    acks = A.acks_owed(written, read_or_empty(spark, ack_log_path, D.ACK_SCHEMA))
-    D.send_acks(acks, targets.ack_endpoints, transport_factory, basic_auth).write.mode("append").parquet(ack_log_path)
-    last = LG.latest_failure(written).first()
+    _acknowledge(spark, ledger_path, ack_log_path, targets, transport_factory, basic_auth)
+    last = LG.latest_failure(read_ledger(spark, ledger_path)).first()
     return {"run_id": run_id, "last_failure_body": None if last is None else last.body}

@@ -13,6 +13,8 @@ from feedrelay.operators import envelopes as E
 from feedrelay.sources.files import path_exists
 
 POLL_PARTITIONS = ["feed", "poll_date"]
+#: How much text of replies goes into one landed file; on disk it takes about a quarter.
+FILE_BYTES = 512 << 20
 
 
 def land_polls(polls: DataFrame, landed_path: str, quarantine_path: str) -> None:
@@ -34,8 +36,16 @@ def land_polls(polls: DataFrame, landed_path: str, quarantine_path: str) -> None
         landed = spark.read.parquet(landed_path).select(*POLL_PARTITIONS, "poll_id")
         new = new.join(landed, [*POLL_PARTITIONS, "poll_id"], "left_anti")
     classified = E.classify_polls(new, keep_body=True).drop("items_v").dropDuplicates(["poll_id"])
-    # Each task writes what it holds of a day; none gathers a whole busy day.
-    classified.write.mode("append").partitionBy(*POLL_PARTITIONS).parquet(landed_path)
+    _dealt_by_size(classified, new).write.mode("append").partitionBy(*POLL_PARTITIONS).parquet(landed_path)
+
+
+def _dealt_by_size(polls: DataFrame, measured: DataFrame) -> DataFrame:
+    """``polls`` dealt so that each feed's day goes to as many tasks as its replies' size calls for: one
+    file for a quiet day, many for a busy one. There is one size for each feed and day, which is little."""
+    size = F.sum(F.coalesce(F.octet_length("body"), F.lit(0)) + 100)
+    parts = measured.groupBy(*POLL_PARTITIONS).agg(F.ceil(size / FILE_BYTES).cast("int").alias("_parts"))
+    dealt = polls.join(parts, POLL_PARTITIONS).withColumn("_part", F.pmod(F.xxhash64("poll_id"), "_parts"))
+    return dealt.repartition(*POLL_PARTITIONS, "_part").drop("_part", "_parts")
 
 
 def append_replies(replies: DataFrame, archive_path: str) -> None:
