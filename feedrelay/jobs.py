@@ -12,6 +12,7 @@ from feedrelay.operators.acks import acks_owed
 from feedrelay.operators.history import HISTORY, HISTORY_COLUMNS
 from feedrelay.plans import acks as AK
 from feedrelay.plans import api_docs as AD
+from feedrelay.plans import confirmations as CF
 from feedrelay.plans import ledger as LG
 from feedrelay.plans import polls as PL
 from feedrelay.plans import portal as PO
@@ -118,6 +119,7 @@ def portal_reply_audit(spark, tables_dir): return PO.portal_reply_audit(_t(spark
 def redirect_target_counts(spark, tables_dir): return PO.redirect_target_counts(_t(spark, tables_dir, "reply_archive"))
 def server_error_ids(spark, tables_dir): return PO.server_error_ids(_t(spark, tables_dir, "reply_archive"))
 def archive_versions(spark, tables_dir): return PO.archive_versions(_t(spark, tables_dir, "reply_archive"))
+def portal_run_trace(spark, tables_dir): return PO.portal_run_trace(_t(spark, tables_dir, "login_pages"), _t(spark, tables_dir, "reply_archive"))
 def hidden_fields(spark, tables_dir): return PO.hidden_fields(_t(spark, tables_dir, "login_pages"))
 def login_form_state_latest(spark, tables_dir): return PO.login_form_state_latest(_t(spark, tables_dir, "login_pages"))
 
@@ -126,6 +128,7 @@ def login_form_state_latest(spark, tables_dir): return PO.login_form_state_lates
 def json_key_search(spark, tables_dir): return AD.json_key_search(_t(spark, tables_dir, "api_docs"))
 def api_description_search(spark, tables_dir): return AD.api_description_search(_t(spark, tables_dir, "api_docs"))
 def api_operation_index(spark, tables_dir): return AD.api_operation_index(_t(spark, tables_dir, "api_docs"))
+def api_operation_changes(spark, tables_dir): return AD.api_operation_changes(_t(spark, tables_dir, "api_docs"))
 def json_docs_invalid(spark, tables_dir): return AD.json_docs_invalid(_t(spark, tables_dir, "api_docs"))
 
 
@@ -166,5 +169,12 @@ def relay_run_ack_summary(spark, tables_dir): return AK.relay_run_ack_summary(_t
 def landed_poll_partitions(spark, tables_dir): return AK.landed_poll_partitions(_t(spark, tables_dir, "landing_log"))
 
 
+def confirmed_not_delivered(spark, tables_dir): return CF.confirmed_not_delivered(*_pd(spark, tables_dir), _t(spark, tables_dir, "ack_log"))
+
+
+def served_after_confirmation(spark, tables_dir):
+    return CF.served_after_confirmation(_t(spark, tables_dir, "feed_polls"), _t(spark, tables_dir, "ack_log"))
+
+
 def ack_recovery_run(spark, tables_dir):
     return acks_owed(_t(spark, tables_dir, "deliveries"), _t(spark, tables_dir, "ack_log"))

@@ -34,6 +34,25 @@ def last_marker_before(df: DataFrame, entity: str, ts: str, tie: str, flag: Colu
         "_bucket", "_flag", "_in_bucket", "_before")
 
 
+def latest_not_after(rows: DataFrame, events: DataFrame, entity: str, at: str, order: list[str], name: str) -> DataFrame:
+    """``rows`` with, as the struct ``name``, the latest event of the same entity whose time isn't after the
+    row's ``at``; null if there is none. ``order`` names the events' time and what decides between equal times.
+
+    Rows and events are put in order within each day of an entity, and each day's last event is carried on,
+    so that no row is compared with all events of its entity."""
+    columns = order + [c for c in events.columns if c not in (entity, *order)]
+    both = events.where(F.col(entity).isNotNull()).select(F.col(entity).alias("_who"), F.col(order[0]).alias("_at"), F.struct(*columns).alias("_event")).unionByName(
+        rows.select(F.col(entity).alias("_who"), F.col(at).alias("_at"), F.struct("*").alias("_row")), allowMissingColumns=True)
+    both = both.withColumn("_day", F.to_date("_at"))
+    # At equal times events come first, since they count.
+    so_far = Window.partitionBy("_who", "_day").orderBy("_at", F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    inside = both.withColumn("_inside", F.max("_event").over(so_far)).where("_row IS NOT NULL")
+    earlier_days = Window.partitionBy("_who").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = both.groupBy("_who", "_day").agg(F.max("_event").alias("_last")).withColumn("_before", F.max("_last").over(earlier_days)).drop("_last")
+    found = inside.join(days, ["_who", "_day"], "left").select("_row.*", F.coalesce("_inside", "_before").alias(name))
+    return found.withColumn(name, F.when(F.col(at).isNotNull() & F.col(entity).isNotNull(), F.col(name)))
+
+
 def dense_positions(df: DataFrame, group_keys: list[str], order_col: str, count_col: str,
                     bucket_width: int = 1 << 16) -> DataFrame:
     """Running offset of each row in the order (group_keys..., order_col), weighting each row by

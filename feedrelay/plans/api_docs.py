@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrelay.functions import json as J
@@ -79,3 +79,25 @@ def json_docs_invalid(docs: DataFrame) -> DataFrame:
               .when(~F.coalesce(paths_type.startswith("OBJECT"), F.lit(False)), "no_paths"))
     out = docs.select("doc_id", "source_url", reason.alias("reason"), F.length("doc").cast("int").alias("chars"))
     return out.where(F.col("reason").isNotNull())
+
+
+def api_operation_changes(docs: DataFrame) -> DataFrame:
+    """Operations that a source's description adds, removes or renames against the usable one before it.
+
+    Only ids and times are ordered by source. Each description's operations then go to its own comparison
+    and to that of the next one, and are compared by path and method."""
+    unusable = json_docs_invalid(docs).select("doc_id")
+    usable = docs.select("doc_id", "source_url", "fetched_at").join(unusable, "doc_id", "left_anti")
+    in_order = Window.partitionBy("source_url").orderBy("fetched_at", "doc_id")
+    pairs = usable.withColumn("previous_doc_id", F.lag("doc_id").over(in_order)).where("previous_doc_id IS NOT NULL")
+    pairs = pairs.select("source_url", F.col("doc_id").alias("later"), F.col("previous_doc_id").alias("earlier"))
+    sides = pairs.select("*", F.explode(F.array(F.struct(F.col("later").alias("doc_id"), F.lit(True).alias("new")),
+                                                F.struct(F.col("earlier").alias("doc_id"), F.lit(False).alias("new")))).alias("side"))
+    operations = api_operation_index(docs).join(sides.select("source_url", "later", "earlier", "side.*"), "doc_id")
+    compared = operations.groupBy("source_url", "later", "earlier", "path", "method").agg(
+        F.bool_or("new").alias("in_later"), F.bool_or(~F.col("new")).alias("in_earlier"),
+        F.max(F.when(F.col("new"), F.col("operation_id"))).alias("id"), F.max(F.when(~F.col("new"), F.col("operation_id"))).alias("old_id"))
+    change = (F.when(~F.col("in_earlier"), "added").when(~F.col("in_later"), "removed").when(~F.col("id").eqNullSafe(F.col("old_id")), "renamed"))
+    return compared.withColumn("change", change).where("change IS NOT NULL").select(
+        "source_url", F.col("later").alias("doc_id"), F.col("earlier").alias("previous_doc_id"), "path", "method", "change",
+        F.when(F.col("in_later"), F.col("id")).otherwise(F.col("old_id")).alias("operation_id"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedrelay.functions import json as J
 from feedrelay.functions import postback as PB
 from feedrelay.functions.html_form import FORM_STATE_COLUMNS, form_state
+from feedrelay.operators.sequence import latest_not_after
 
 
 def response_archive(archive: DataFrame) -> DataFrame:
@@ -62,6 +63,19 @@ def archive_versions(archive: DataFrame) -> DataFrame:
                       F.col("l.name").alias("latest_name"), (F.col("_contents") > 1).alias("changed"))
 
 
+def portal_run_trace(pages: DataFrame, archive: DataFrame) -> DataFrame:
+    """Every run of the portal's schedule with the login reply and the login page it rested on, and the
+    first of these steps that failed."""
+    replies = _decoded(archive.select("seq", "account_id", "kind", "saved_at", "status", "content")).select("seq", "account_id", "kind", "saved_at", "outcome")
+    runs, logins = (replies.where(F.col("kind") == kind).drop("kind") for kind in ("schedule", "login"))
+    traced = latest_not_after(runs, logins, "account_id", "saved_at", ["saved_at", "seq"], "login").withColumn("login_at", F.col("login.saved_at"))
+    traced = latest_not_after(traced, pages.select("account_id", "fetched_at", "page_id", "status"), "account_id", "login_at", ["fetched_at", "page_id"], "page")
+    failed = lambda outcome: F.coalesce(F.col(outcome).isin("http_error", "login_required", "server_error"), F.lit(False))
+    step = (F.when(F.col("login").isNull(), "no_login").when(~F.col("page.status").eqNullSafe(200), "login_page")
+            .when(failed("login.outcome"), "login").when(failed("outcome"), "schedule"))
+    return traced.select("seq", "account_id", "saved_at", F.col("login.seq").alias("login_seq"), F.col("page.page_id").alias("page_id"), "outcome", step.alias("failed_step"))
+
+
 def hidden_fields(pages: DataFrame) -> DataFrame:
     """View state, generator and event validation of every stored login page."""
     out = pages.select("page_id", form_state(F.col("html")).alias("s"))
