@@ -38,6 +38,24 @@ def _feed_key_value(v: Column, feed: Column) -> Column:
     return expr
 
 
+#: Replies above this size don't fit into one VARIANT, which ends at 128 MB; their records are parsed one by one.
+LARGE_REPLY = 100 << 20
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _large_reply(trimmed: Column, feed: Column) -> Column:
+    """A large reply as a struct: whether it is valid JSON, whether it has its feed's key, and its records,
+    each a VARIANT of its own. Only a single record is bound to VARIANT's size."""
+    enclosed = F.concat(F.lit('{"~v":'), trimmed, F.lit(',"~end":1}'))  # shows text after the value
+    parse = lambda kind: F.from_json(enclosed, f"`~v` {kind}, `~end` int", _STRICT)["~v"]
+    wrapped = parse(f"struct<{', '.join(f'{key}: array<variant>' for key in FEED_KEYS.values())}>")
+    of_feed = lambda value: F.coalesce(*(F.when(feed == name, value(key)) for name, key in FEED_KEYS.items()))
+    is_array = J.root_char(trimmed) == "["
+    return F.struct((F.size(F.from_json(enclosed, "map<string,string>", _STRICT)) == 2).alias("valid"),
+                    F.when(~is_array, of_feed(lambda key: F.map_contains_key(parse("map<string,string>"), key))).alias("has_key"),
+                    F.when(is_array, parse("array<variant>")).otherwise(of_feed(lambda key: wrapped[key])).alias("records"))
+
+
 def classify_polls(polls: DataFrame, keep_body: bool = False) -> DataFrame:
     """Add ``shape``, ``outcome``, ``records`` and the record array ``items_v`` to each poll row.
 
@@ -52,19 +70,23 @@ def classify_polls(polls: DataFrame, keep_body: bool = False) -> DataFrame:
     body = F.col("body")
     feed = F.col("feed")
     status = F.col("status")
-    staged = polls.withColumn("_t", J.trim_ws(body))
-    staged = staged.withColumn("_p", J.parse_enclosed(F.col("_t")))
+    # This step alone is outside generated code, so it comes first, where rows are small.
+    staged = polls.withColumn("_large", F.when(F.octet_length(body) > LARGE_REPLY, _large_reply(J.trim_ws(body), feed)))
+    staged = staged.withColumn("_t", J.trim_ws(body))
+    staged = staged.withColumn("_p", J.parse_enclosed(F.when(F.col("_large").isNull(), F.col("_t"))))
     staged = staged.withColumn("_v", J.parse_json_strict(F.col("_t"), F.col("_p"))).withColumn(
         "_root", J.root_char(F.col("_t"))).drop("_p")
     staged = staged.withColumn("_kv", F.when(F.col("_root") == "{", _feed_key_value(F.col("_v"), feed)))
-    key_arr = F.try_variant_get(F.col("_kv"), "$", "array<variant>")
-    root_arr = F.when(F.col("_root") == "[", F.try_variant_get(F.col("_v"), "$", "array<variant>"))
+    is_large, records = F.col("_large").isNotNull(), F.col("_large.records")
+    key_arr = F.when(is_large, records).otherwise(F.try_variant_get(F.col("_kv"), "$", "array<variant>"))
+    root_arr = F.when(is_large, records).when(F.col("_root") == "[", F.try_variant_get(F.col("_v"), "$", "array<variant>"))
+    no_key = F.when(is_large, ~F.coalesce("_large.has_key", F.lit(False))).otherwise(F.col("_kv").isNull())
     shape = (
         F.when(body.isNull(), "no_body")
-        .when(F.col("_v").isNull(), "invalid")
+        .when(F.when(is_large, ~F.coalesce("_large.valid", F.lit(False))).otherwise(F.col("_v").isNull()), "invalid")
         .when(F.col("_root") == "[", "bare_array")
         .when(F.col("_root") == "{",
-              F.when(F.col("_kv").isNull(), "key_missing").when(key_arr.isNotNull(), "wrapped").otherwise("key_bad"))
+              F.when(no_key, "key_missing").when(key_arr.isNotNull(), "wrapped").otherwise("key_bad"))
         .otherwise("scalar")
     )
     staged = staged.withColumn("shape", shape).withColumn(
@@ -82,7 +104,7 @@ def classify_polls(polls: DataFrame, keep_body: bool = False) -> DataFrame:
     staged = staged.withColumn(
         "records",
         F.when(F.col("outcome") == "ok", F.coalesce(F.size("_arr"), F.lit(0))).otherwise(0).cast("int"))
-    drop = ["_t", "_v", "_root", "_kv", "_arr"] + ([] if keep_body else ["body"])
+    drop = ["_t", "_v", "_large", "_root", "_kv", "_arr"] + ([] if keep_body else ["body"])
     return staged.drop(*drop)
 
 
