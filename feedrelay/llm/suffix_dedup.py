@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,8 @@ MATCH_BYTES, CORE_BYTES = 50, 24
 PIECE = 1 << 20
 #: Triples that a task compares with each other before it sends them on.
 HELD_TRIPLES = 1_000_000
+#: The samples are sorted one share of the keys after the other, so that only one is on the disks at a time.
+SHARES = 2
 _K = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xBF58476D1CE4E5B9)]
 _STEP = 0x5851F42D4C957F2D
 _STEPS = np.cumprod(np.r_[np.uint64(1), np.full(PIECE + MATCH_BYTES, _STEP, np.uint64)])
@@ -120,9 +123,10 @@ def _gathered(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
         yield np.hstack(found)
 
 
-def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The triples of (doc_id, text), with what those gathered together tell of each other: ``place``
-    holds the first string, the strings' number, what is known, and whether it is news to others."""
+def _sampled(batches: Iterator[pd.DataFrame], share: int) -> Iterator[pd.DataFrame]:
+    """The triples of (doc_id, text) in one share of the keys, with what those gathered together tell of each
+    other: ``place`` holds the first string, the strings' number, what is known, and whether it is news to
+    others."""
     for rows in _gathered(batches):
         order = np.lexsort((rows[4], rows[1], rows[0]))
         core, name, first, strings, doc = rows[:, order]
@@ -138,14 +142,16 @@ def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_name = np.maximum.accumulate(np.where(new_name, np.arange(len(core)), 0))[ends][group]
         news = (known == ASKED) | (new_name & (new_core | (np.arange(len(core)) == last_name)))
         key = np.where(news, core, core ^ (first << 32 | first))  # the rest may go anywhere
-        back = np.argsort(order)  # in the order of the texts, where neighbours are alike and compress well
+        back = np.argsort(order)
+        back = back[key[back] % SHARES == share]  # in the order of the texts, where neighbours are alike and compress well
         yield pd.DataFrame({"key": key[back], "name": name[back], "doc_id": doc[back],
                             "place": (first << 32 | strings << 8 | known << 1 | news)[back]})
 
 
-def _judged_triples(docs: DataFrame) -> DataFrame:
-    """(doc_id, first, strings, known, core, name) of the triples that are repeated or mixed."""
-    sampled = docs.where(F.octet_length("text") >= MATCH_BYTES).mapInPandas(_sampled, "key bigint, name bigint, doc_id bigint, place bigint")
+def _judged_triples(docs: DataFrame, share: int) -> DataFrame:
+    """(doc_id, first, strings, known, core, name) of the triples in one share of the keys that are repeated
+    or mixed."""
+    sampled = docs.where(F.octet_length("text") >= MATCH_BYTES).mapInPandas(lambda batches: _sampled(batches, share), "key bigint, name bigint, doc_id bigint, place bigint")
     news = F.col("place").bitwiseAND(F.lit(1)) == 1
     core, named = W.partitionBy("key"), W.partitionBy("key", "name")
     told = lambda column: F.when(news, F.col(column))  # what isn't news is no neighbour of what it meets
@@ -193,7 +199,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     """(doc_id, first, strings): runs of places in documents (doc_id, text) where a string of 50
     bytes begins that an earlier document holds."""
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", utf8(F.col("text")).alias("text"))
-    judged = keep(_judged_triples(docs), "judged-triples")
+    judged = reduce(DataFrame.union, (keep(_judged_triples(docs, share), "judged-triples") for share in range(SHARES)))
     runs = _half_alike(judged.where(F.col("known") == MIXED)).groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
     strings = docs.join(runs, "doc_id").select("doc_id", _strings("text", "runs").alias("found")).select(
         "doc_id", F.explode(F.arrays_zip("found.hashes", "found.places")).alias("string"))
@@ -221,7 +227,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_kept(*pair) for pair in zip(texts, runs)], columns=["kept", "n_spans"])
 
-    runs = repeated_strings(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
+    runs = keep(repeated_strings(docs), "repeated-strings").groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
     rows = docs.select(F.struct("*").alias("doc")).join(runs, F.col("doc.doc_id") == F.col("doc_id"), "left")
     rows = rows.select("doc", cut(utf8(F.col("doc.text")), "runs").alias("cut"))
     return rows.select(*(f"doc.`{c}`" for c in docs.columns if c not in ("kept", "n_spans")), "cut.*")

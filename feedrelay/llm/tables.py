@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 from feedrelay.session import new_work_path
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored below ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -18,10 +21,16 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     """``df`` computed once, as a Parquet table in the shared folder.
 
     Later steps read the files instead of repeating the work, a lost executor costs nothing that
-    was finished, and Spark knows the table's size when it chooses how to join it."""
-    path = new_work_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    was finished, and Spark knows the table's size when it chooses how to join it. What was shuffled for
+    the table is removed as soon as it is written."""
+    spark, path = df.sparkSession, new_work_path(df.sparkSession, label)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def utf8(text: Column) -> Column:
