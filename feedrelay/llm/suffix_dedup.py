@@ -43,9 +43,11 @@ from feedrelay.llm.tables import corpus_table, keep, struct_of, utf8
 MATCH_BYTES, CORE_BYTES = 50, 24
 #: Texts are taken in pieces of so many bytes to bound memory; pieces overlap by a string.
 PIECE = 1 << 20
+#: Shorter texts are joined to so many bytes, which a processor's cache holds.
+JOINED = 1 << 16
 #: Triples that a task compares with each other before it sends them on.
 HELD_TRIPLES = 1_000_000
-#: The samples are sorted one share of the keys after the other, so that only one is on the disks at a time.
+#: The samples are sorted one share of the cores after the other, so that only one is on the disks at a time.
 SHARES = 2
 _K = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xBF58476D1CE4E5B9)]
 _STEP = 0x5851F42D4C957F2D
@@ -81,53 +83,76 @@ def string_hashes(piece: bytes) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def triples(text: bytes) -> Iterator[np.ndarray]:
-    """Rows (core, name, first string, strings) of a text's sampled triples: what the strings from
-    the first one on have in common is that they chose this core."""
-    for at, piece in _pieces(text):
-        core = _cores(piece)
-        strings = len(piece) - MATCH_BYTES + 1
-        least, place, span = core, np.arange(len(core)), 1
-        while span < MATCH_BYTES - CORE_BYTES + 1:  # the least core of ever more places; the first, if equal
-            ahead = min(span, MATCH_BYTES - CORE_BYTES + 1 - span)
-            later = least[ahead:] < least[:-ahead]
-            least, place = np.where(later, least[ahead:], least[:-ahead]), np.where(later, place[ahead:], place[:-ahead])
-            span += ahead
-        first = np.r_[0, np.flatnonzero(place[1:] != place[:-1]) + 1]
-        count = np.diff(np.r_[first, strings])
-        sums = np.r_[np.uint64(0), np.cumsum(core * _STEPS[:len(core)])]
-        name = (sums[first + count + MATCH_BYTES - CORE_BYTES] - sums[first]) * _BACK[first]
-        name = (name ^ (name >> np.uint64(32))) * _K[0] + count.astype(np.uint64)
-        name ^= name >> np.uint64(29)
-        # Upper half: the whole triple. Lower half: how the core goes on to the left and to the right,
-        # where a string of the triple reaches so far.
-        sample, half = place[first], (MATCH_BYTES - CORE_BYTES) // 2
-        left = np.where(sample - half >= first, core[np.maximum(sample - half, 0)], name * _K[1]) >> np.uint64(48)
-        right = np.where(sample + half < first + count + 2 * half, core[np.minimum(sample + half, len(core) - 1)], name * _K[2]) >> np.uint64(48)
-        name = (name >> np.uint64(32) << np.uint64(32)) | (left << np.uint64(16)) | right
-        yield np.stack([core[sample].view(np.int64), name.view(np.int64), first + at, count])
-
-
-def _gathered(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
-    """Triples of texts with their doc_id, so many at a time as fit in memory well."""
-    found, held = [], 0
+def triples(parts: list[tuple[int, int, bytes]]) -> np.ndarray:
+    """Rows (core, name, first string, strings, doc_id) of the sampled triples of parts (doc_id, place, bytes) of
+    texts: what the strings from the first one on have in common is that they chose this core. Texts are
+    taken many at a time, and no string reaches from one into the next."""
+    docs, places = (np.array([part[k] for part in parts], np.int64) for k in (0, 1))
+    sizes = np.array([len(part[2]) for part in parts])
+    begin = np.cumsum(sizes) - sizes
+    core = _cores(b"".join(part[2] for part in parts))
+    strings = int(sizes.sum()) - MATCH_BYTES + 1
+    least, place, span = core, np.arange(len(core)), 1
+    while span < MATCH_BYTES - CORE_BYTES + 1:  # the least core of ever more places; the first, if equal
+        ahead = min(span, MATCH_BYTES - CORE_BYTES + 1 - span)
+        later = least[ahead:] < least[:-ahead]
+        least, place = np.where(later, least[ahead:], least[:-ahead]), np.where(later, place[ahead:], place[:-ahead])
+        span += ahead
+    starts = np.r_[True, place[1:] != place[:-1], True]
+    last = begin + sizes - MATCH_BYTES
+    starts[begin] = starts[last + 1] = True
+    first = np.flatnonzero(starts)
+    first, count = first[:-1], np.diff(first)
+    part = np.searchsorted(begin, first, "right") - 1
+    inside = first <= last[part]
+    first, count, part = first[inside], count[inside], part[inside]
+    sums = np.r_[np.uint64(0), np.cumsum(core * _STEPS[:len(core)])]
+    name = (sums[first + count + MATCH_BYTES - CORE_BYTES] - sums[first]) * _BACK[first]
+    name = (name ^ (name >> np.uint64(32))) * _K[0] + count.astype(np.uint64)
+    name ^= name >> np.uint64(29)
+    # Upper half: the whole triple. Lower half: how the core goes on to the left and to the right,
+    # where a string of the triple reaches so far.
+    sample, half = place[first], (MATCH_BYTES - CORE_BYTES) // 2
+    left = np.where(sample - half >= first, core[np.maximum(sample - half, 0)], name * _K[1]) >> np.uint64(48)
+    right = np.where(sample + half < first + count + 2 * half, core[np.minimum(sample + half, len(core) - 1)], name * _K[2]) >> np.uint64(48)
+    name = (name >> np.uint64(32) << np.uint64(32)) | (left << np.uint64(16)) | right
+    return np.stack([core[sample].view(np.int64), name.view(np.int64), first - begin[part] + places[part], count, docs[part]])
+
+
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[list[tuple[int, int, bytes]]]:
+    """The pieces of (doc_id, text) with their places, so many at a time as are worked on fast."""
+    parts, size = [], 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            for rows in triples(text):
-                found.append(np.vstack([rows, np.full(rows.shape[1], doc_id)]))
-                held += rows.shape[1]
-                if held >= HELD_TRIPLES:
-                    yield np.hstack(found)
-                    found, held = [], 0
+            for at, piece in _pieces(text):
+                if parts and size + len(piece) > JOINED:
+                    yield parts
+                    parts, size = [], 0
+                parts.append((doc_id, at, piece))
+                size += len(piece)
+    if parts:
+        yield parts
+
+
+def _gathered(batches: Iterator[pd.DataFrame], share: int) -> Iterator[np.ndarray]:
+    """Triples whose core is in a share, so many at a time as fit in memory well."""
+    found, held = [], 0
+    for parts in _parts(batches):
+        rows = triples(parts)
+        found.append(rows[:, rows[0] % SHARES == share])
+        held += found[-1].shape[1]
+        if held >= HELD_TRIPLES:
+            yield np.hstack(found)
+            found, held = [], 0
     if found:
         yield np.hstack(found)
 
 
 def _sampled(batches: Iterator[pd.DataFrame], share: int) -> Iterator[pd.DataFrame]:
-    """The triples of (doc_id, text) in one share of the keys, with what those gathered together tell of each
+    """The triples of (doc_id, text) in one share of the cores, with what those gathered together tell of each
     other: ``place`` holds the first string, the strings' number, what is known, and whether it is news to
     others."""
-    for rows in _gathered(batches):
+    for rows in _gathered(batches, share):
         order = np.lexsort((rows[4], rows[1], rows[0]))
         core, name, first, strings, doc = rows[:, order]
         new_core, new_name = (np.r_[True, x[1:] != x[:-1]] for x in (core, name))
@@ -142,14 +167,13 @@ def _sampled(batches: Iterator[pd.DataFrame], share: int) -> Iterator[pd.DataFra
         last_name = np.maximum.accumulate(np.where(new_name, np.arange(len(core)), 0))[ends][group]
         news = (known == ASKED) | (new_name & (new_core | (np.arange(len(core)) == last_name)))
         key = np.where(news, core, core ^ (first << 32 | first))  # the rest may go anywhere
-        back = np.argsort(order)
-        back = back[key[back] % SHARES == share]  # in the order of the texts, where neighbours are alike and compress well
+        back = np.argsort(order)  # in the order of the texts, where neighbours are alike and compress well
         yield pd.DataFrame({"key": key[back], "name": name[back], "doc_id": doc[back],
                             "place": (first << 32 | strings << 8 | known << 1 | news)[back]})
 
 
 def _judged_triples(docs: DataFrame, share: int) -> DataFrame:
-    """(doc_id, first, strings, known, core, name) of the triples in one share of the keys that are repeated
+    """(doc_id, first, strings, known, core, name) of the triples in one share of the cores that are repeated
     or mixed."""
     sampled = docs.where(F.octet_length("text") >= MATCH_BYTES).mapInPandas(lambda batches: _sampled(batches, share), "key bigint, name bigint, doc_id bigint, place bigint")
     news = F.col("place").bitwiseAND(F.lit(1)) == 1
