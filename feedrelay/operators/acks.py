@@ -48,7 +48,7 @@ def ack_dispatch(ledger: DataFrame) -> DataFrame:
     return pubs.unionByName(dists)
 
 
-def confirmed(ack_log: DataFrame, feed: str) -> DataFrame:
+def accepted_messages(ack_log: DataFrame, feed: str) -> DataFrame:
     """Messages of a feed that its provider accepted, parsed; unreadable ones confirm nothing."""
     accepted = ack_log.where((F.col("feed") == feed) & L.delivered(F.col("status")))
     return accepted.select("sent_at", J.parse_json_strict(J.trim_ws(F.col("message"))).alias("said")).where("said IS NOT NULL")
@@ -60,7 +60,7 @@ def acks_owed(ledger: DataFrame, ack_log: DataFrame) -> DataFrame:
     delivered whole and nobody confirmed since."""
     J.accept_repeated_keys(ledger.sparkSession)
     number = F.col("item_key").try_cast("decimal(38,0)")
-    ids = confirmed(ack_log, "publication").select(
+    ids = accepted_messages(ack_log, "publication").select(
         F.explode(F.try_variant_get(J.field(F.col("said"), "Ids"), "$", "array<variant>")).alias("id"))
     done = ids.where(J.is_integer(F.col("id"))).select(F.try_variant_get("id", "$", "decimal(38,0)").alias("number")).distinct()
     pubs = ledger.where(F.col("feed") == "publication").withColumn("number", number).join(done, "number", "left_anti")
@@ -69,7 +69,7 @@ def acks_owed(ledger: DataFrame, ack_log: DataFrame) -> DataFrame:
                                .select("attempt_id", "run_id", "case_no", "status", "sent_at"))
     whole = rows.groupBy("run_id", "case_no").agg(F.bool_and(L.delivered(F.col("status"))).alias("all_ok"), F.max("sent_at").alias("last"))
     latest = whole.where("all_ok").groupBy("case_no").agg(F.max("last").alias("last"))
-    said = confirmed(ack_log, "distribution").select(J.as_string(J.field(F.col("said"), "NumeroProcesso")).alias("case_no"), "sent_at")
+    said = accepted_messages(ack_log, "distribution").select(J.as_string(J.field(F.col("said"), "NumeroProcesso")).alias("case_no"), "sent_at")
     confirmed = said.groupBy("case_no").agg(F.max("sent_at").alias("confirmed_at"))
     # A confirmation settles every run before it, so the latest of each decide.
     cases = latest.join(confirmed, "case_no", "left").where(F.col("confirmed_at").isNull() | (F.col("confirmed_at") < F.col("last")))

@@ -19,9 +19,9 @@ from feedrelay.plans.relay import pending_items
 
 def confirmed_names(ack_log: DataFrame) -> DataFrame:
     """(feed, name, sent_at): every record id and every case number's digits that a provider confirmed."""
-    ids = A.confirmed(ack_log, "publication").select(
+    ids = A.accepted_messages(ack_log, "publication").select(
         "sent_at", F.explode(F.try_variant_get(J.field(F.col("said"), "Ids"), "$", "array<variant>")).alias("id"))
-    cases = A.confirmed(ack_log, "distribution").select(
+    cases = A.accepted_messages(ack_log, "distribution").select(
         F.lit("distribution").alias("feed"), R.case_key(F.try_variant_get(J.field(F.col("said"), "NumeroProcesso"), "$", "string")).alias("name"), "sent_at")
     ids = ids.where(J.is_integer(F.col("id"))).select(F.lit("publication").alias("feed"), F.try_variant_get("id", "$", "string").alias("name"), "sent_at")
     return ids.unionByName(cases).where("name IS NOT NULL")
