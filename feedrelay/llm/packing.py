@@ -10,6 +10,9 @@ their rank is looked at. The rounds therefore run on counts per length, whose nu
 length bounds, and the documents themselves are only touched to count, to rank and to place them,
 each time by all tasks at once.
 
+Texts are encoded from the vocabulary's rank file, which is fast. That encoder gives up on very long
+white space; such a part is encoded from the same vocabulary's JSON file, which lies beside the rank file.
+
 Defined cases: a null or empty text is one closing token. Documents that repeat are packed as often
 as they occur.
 """
@@ -21,6 +24,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -28,6 +32,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from feedrelay.llm.tables import corpus_table, keep
 
@@ -41,20 +46,34 @@ PART = 1 << 20
 _BETWEEN_WORDS = re.compile(r"(?<=[a-zA-Z]) (?=[a-zA-Z])")
 
 
-def encoder(rank_file: str) -> tiktoken.Encoding:
-    """The encoding of a file of lines "base64 of a token, its id"."""
-    with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+class Encoder:
+    """A vocabulary from its file of lines "base64 of a token, its id"; the JSON file beside it is
+    read when a text first needs it."""
+
+    def __init__(self, rank_file: str) -> None:
+        with open(rank_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._fast = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+        self._json_file = os.path.splitext(rank_file)[0] + ".json"
+
+    @cached_property
+    def _patient(self) -> Tokenizer:
+        return Tokenizer.from_file(self._json_file)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self._fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its pattern search ran out of room
+            return np.array(self._patient.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
-def token_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
+def token_ids(encoder: Encoder, text: str | None) -> np.ndarray:
     """The text's ids and the closing token."""
     text, at, parts = text or "", 0, []
     while len(text) - at > PART and (cut := _BETWEEN_WORDS.search(text, at + PART)):
-        parts.append(encoding.encode_to_numpy(text[at:cut.start()], allowed_special="all"))
+        parts.append(encoder.encode(text[at:cut.start()]))
         at = cut.start()
-    parts.append(encoding.encode_to_numpy(text[at:], allowed_special="all"))
+    parts.append(encoder.encode(text[at:]))
     return np.concatenate([*parts, [CLOSING_TOKEN]]).astype("<u4")
 
 
@@ -68,9 +87,9 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = SEQUENCE_TOKEN
 
     @F.pandas_udf("array<struct<piece int, start bigint, length bigint, ids_crc32 bigint>>")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = encoder(rank_file)
+        encoder = Encoder(rank_file)
         for texts in batches:
-            yield pd.Series([pieces(token_ids(encoding, text)) for text in texts], dtype=object)
+            yield pd.Series([pieces(token_ids(encoder, text)) for text in texts], dtype=object)
 
     return docs.select("doc_id", F.explode(cut("text")).alias("cut")).select("doc_id", "cut.*")
 

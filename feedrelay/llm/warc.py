@@ -5,7 +5,8 @@ record is a frame of its own. The reader loads the dictionary, decodes frame by
 each record's version line, headers, block length, closing line breaks and payload digest. A
 payload is stored once: later finds of it are revisit records that refer to the response.
 
-Defined cases: a null html is an empty payload. A null url leaves the target header out. Broken
+Defined cases: a null html is an empty payload. A null url leaves the target header out. A page
+without a page_id has a record id that ends in "unknown", and no other record refers to it. Broken
 archives raise ``BrokenArchive`` with file and byte, since a record that can't be trusted must not
 pass unseen. Rows of the input that repeat are written as often as they occur.
 """
@@ -39,7 +40,7 @@ LEAST_SHARED_BYTES = 1000
 #: An archive that reaches this size is closed and another one begun.
 ARCHIVE_BYTES = 1 << 30
 CHUNK = 1 << 20
-RECORD_ID = "<urn:x-page:%d>"
+RECORD_ID = "<urn:x-page:%s>"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -53,7 +54,7 @@ def open_file(path: str, mode: str) -> BinaryIO:
     return store.open_input_stream(place) if mode == "read" else store.open_output_stream(place)
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None, date: str) -> bytes:
+def record_bytes(page_id: str, url: str | None, payload: bytes, digest: str, size: int, refers_to: str | None, date: str) -> bytes:
     """One record. A revisit repeats the reply's header with its length, but not its payload."""
     reply = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % size
     block = reply if refers_to is not None else reply + payload
@@ -78,6 +79,10 @@ def write_archives(records: DataFrame, folder: str, dictionary: bytes, date: str
     """Write records (page_id, url, payload, digest, size, refers_to) into archives below ``folder``;
     returns (file, records). Every attempt at a task has files of its own, and only those of the
     attempt that succeeded are returned."""
+    # Ids travel as text, since pandas turns whole numbers beside nulls into inexact ones.
+    records = records.withColumn("page_id", F.coalesce(F.col("page_id").cast("string"), F.lit("unknown"))).withColumn(
+        "refers_to", F.col("refers_to").cast("string"))
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         out, path, written, count = None, "", 0, 0
@@ -87,8 +92,7 @@ def write_archives(records: DataFrame, folder: str, dictionary: bytes, date: str
                     path, written, count = f"{folder}/{uuid.uuid4().hex}.warc.zst", 0, 0
                     out = open_file(path, "write")
                     out.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
-                refers_to = None if pd.isna(row.refers_to) else int(row.refers_to)
-                frame = compressor.compress(record_bytes(row.page_id, row.url, row.payload, row.digest, row.size, refers_to, date))
+                frame = compressor.compress(record_bytes(row.page_id, row.url, row.payload, row.digest, row.size, row.refers_to, date))
                 out.write(frame)
                 written, count = written + len(frame), count + 1
                 if written >= ARCHIVE_BYTES:
@@ -188,7 +192,7 @@ def archive_pages(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:0
         "size", F.octet_length("payload").cast("bigint")).withColumn("digest", F.sha1("payload"))
     shared = keep(rows.where(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest").agg(
         F.max("page_id").alias("holder"), F.count("*").alias("copies")).where("copies > 1").drop("copies"), "shared-payloads")
-    refers_to = F.when((F.col("size") >= LEAST_SHARED_BYTES) & (F.col("holder") != F.col("page_id")), F.col("holder"))
+    refers_to = F.when((F.col("size") >= LEAST_SHARED_BYTES) & ~F.col("holder").eqNullSafe(F.col("page_id")), F.col("holder"))
     rows = rows.join(shared, "digest", "left").withColumn("refers_to", refers_to).drop("holder").withColumn(
         "payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b"")))
     sample = pages.select(F.substring(utf8(F.col("html")), 1, DICTIONARY_PAGE_BYTES).alias("part")).limit(DICTIONARY_PAGES)
@@ -198,6 +202,6 @@ def archive_pages(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:0
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored page as its archive record tells it, after all were archived and read back."""
     files = archive_pages(corpus_table(spark, tables_dir, "pages"), new_work_path(spark, "archives"))
-    number = lambda column: F.regexp_extract(column, r"(-?\d+)>$", 1).cast("bigint")
+    number = lambda column: F.regexp_extract(column, r"(-?\d*)[^:]*>$", 1).try_cast("bigint")
     return read_archives(files, with_payload=False).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))

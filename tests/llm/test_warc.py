@@ -32,12 +32,22 @@ def test_round_trip(spark):
     assert got[2].target_uri == "http://a.example/ü%20x%0D%0A"
 
 
+def test_large_and_missing_page_ids(spark, tmp_path):
+    html, large = "<p>" + "shared text " * 100, 1152921504606846979
+    rows = [(large, "u", html), (large - 1, "u", html), (None, "u", html), (None, None, "own"), (-3, "u", "own too")]
+    spark.createDataFrame(rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    got = {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark, str(tmp_path)).collect()}
+    size = len(html)
+    assert got == {(large, size, "response", None), (large - 1, size, "revisit", large), (None, size, "revisit", large),
+                   (None, 3, "response", None), (-3, 7, "response", None)}
+
+
 def test_empty_table(spark):
     assert warc.read_archives(archive(spark, [])).count() == 0
 
 
 def test_broken_records_are_reported():
-    good = warc.record_bytes(1, "u", b"text", hashlib.sha1(b"text").hexdigest(), 4, None, "2026-01-01T00:00:00Z")
+    good = warc.record_bytes("1", "u", b"text", hashlib.sha1(b"text").hexdigest(), 4, None, "2026-01-01T00:00:00Z")
     assert warc.parse_record(good, "here")["payload"] == b"text"
     for broken in (good[:-1], good + b"x", good.replace(b"text\r\n", b"tex!\r\n"), good.replace(b"WARC/1.1", b"HTTP/1.1"),
                    good.replace(b"WARC-Date", b"Date"), b""):
