@@ -2,7 +2,8 @@
 
 A stage takes (spark, docs, tables_dir) and returns what it keeps of ``docs``, with the same
 columns; the last one returns the packed pieces. Rows without a doc_id can be judged by their text
-only: they pass the stages that compare documents.
+only: they pass the stages that compare documents. Different texts that share a doc_id are compared
+like other documents, as if they came after all of them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrelay.llm import decontamination, packing, quality, simhash, suffix_dedup
-from feedrelay.llm.tables import corpus_table, keep
+from feedrelay.llm.tables import corpus_table, keep, whole_characters
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -22,25 +23,35 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return docs.where(quality.score_column(spark, model, docs["text"]) >= 0.5)
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, row) of documents, with ``row`` for their other columns and the doc_id they came with.
+    Texts that share a doc_id get one each, larger than all others; of equal ones, one row stays."""
+    row = F.struct(*(F.col(c) for c in docs.columns if c != "text")).alias("row")
+    rows = docs.select("doc_id", "text", row)
+    shared = keep(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared-ids")
+    if shared.isEmpty():
+        return rows
+    own = F.lit(1 << 62) + F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 62))
+    several = rows.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(own.alias("doc_id"), "text", "row")
+    return rows.join(shared, "doc_id", "left_anti").select("doc_id", "text", "row").union(several)
+
+
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the least id. Rows that repeat its
-    id are copies of it, of which one stays."""
-    groups = keep(simhash.near_duplicate_groups(docs), "near-duplicate-groups")
-    dropped = keep(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = keep(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    """One document of each group of near duplicates: the one with the least id."""
+    rows = told_apart(docs)
+    groups = simhash.near_duplicate_groups(rows.select("doc_id", "text"))
+    dropped = keep(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
+    kept = rows.join(dropped, "doc_id", "left_anti")
+    return kept.select(*(F.col(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def no_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the byte strings that an earlier one holds. Characters that a cut went
     through are left out."""
-    cut = suffix_dedup.remove_repeats(docs)
-    text = F.when(F.col("n_spans") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    cut = suffix_dedup.remove_repeats(told_apart(docs))
+    text = F.when(F.col("n_spans") == 0, F.col("text")).otherwise(whole_characters("kept"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return cut.withColumn("text", text).select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def no_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

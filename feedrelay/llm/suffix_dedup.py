@@ -144,7 +144,7 @@ def _gathered(batches: Iterator[pd.DataFrame], share: int) -> Iterator[np.ndarra
         if held >= HELD_TRIPLES:
             yield np.hstack(found)
             found, held = [], 0
-    if found:
+    if held:
         yield np.hstack(found)
 
 
