@@ -17,7 +17,7 @@ construction, only a sample of them is sorted and the others follow from it:
    of 50 bytes there is compared by itself.
 
 A task sends each triple once, and for a core that many different triples share only two of them,
-so a passage that a third of all documents hold arrives once for each million triples.
+so a passage that a third of all documents hold arrives once for each half million triples.
 
 Defined cases: null and empty texts have nothing to remove. Texts are bytes, so a removal may end
 inside a character. Documents that repeat an id count as one source: neither is smaller. Rows
@@ -46,7 +46,9 @@ PIECE = 1 << 20
 #: Shorter texts are joined to so many bytes, which a processor's cache holds.
 JOINED = 1 << 16
 #: Triples that a task compares with each other before it sends them on.
-HELD_TRIPLES = 1_000_000
+HELD_TRIPLES = 500_000
+#: Rows that a task hands on at once.
+SENT_ROWS = 100_000
 #: The samples are sorted one share of the cores after the other, so that only one is on the disks at a time.
 SHARES = 2
 _K = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xBF58476D1CE4E5B9)]
@@ -134,6 +136,13 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[list[tuple[int, int, byt
         yield parts
 
 
+def _joined(found: list[np.ndarray]) -> np.ndarray:
+    """All of the list as one array; the list is emptied, so that memory holds the triples once."""
+    rows = np.hstack(found)
+    found.clear()
+    return rows
+
+
 def _gathered(batches: Iterator[pd.DataFrame], share: int) -> Iterator[np.ndarray]:
     """Triples whose core is in a share, so many at a time as fit in memory well."""
     found, held = [], 0
@@ -142,10 +151,10 @@ def _gathered(batches: Iterator[pd.DataFrame], share: int) -> Iterator[np.ndarra
         found.append(rows[:, rows[0] % SHARES == share])
         held += found[-1].shape[1]
         if held >= HELD_TRIPLES:
-            yield np.hstack(found)
-            found, held = [], 0
+            yield _joined(found)
+            held = 0
     if held:
-        yield np.hstack(found)
+        yield _joined(found)
 
 
 def _sampled(batches: Iterator[pd.DataFrame], share: int) -> Iterator[pd.DataFrame]:
@@ -154,7 +163,8 @@ def _sampled(batches: Iterator[pd.DataFrame], share: int) -> Iterator[pd.DataFra
     others."""
     for rows in _gathered(batches, share):
         order = np.lexsort((rows[4], rows[1], rows[0]))
-        core, name, first, strings, doc = rows[:, order]
+        rows = rows[:, order]
+        core, name, first, strings, doc = rows
         new_core, new_name = (np.r_[True, x[1:] != x[:-1]] for x in (core, name))
         new_name |= new_core
         holder = doc[np.flatnonzero(new_name)][np.cumsum(new_name) - 1]
@@ -167,9 +177,11 @@ def _sampled(batches: Iterator[pd.DataFrame], share: int) -> Iterator[pd.DataFra
         last_name = np.maximum.accumulate(np.where(new_name, np.arange(len(core)), 0))[ends][group]
         news = (known == ASKED) | (new_name & (new_core | (np.arange(len(core)) == last_name)))
         key = np.where(news, core, core ^ (first << 32 | first))  # the rest may go anywhere
+        place = first << 32 | strings << 8 | known << 1 | news
         back = np.argsort(order)  # in the order of the texts, where neighbours are alike and compress well
-        yield pd.DataFrame({"key": key[back], "name": name[back], "doc_id": doc[back],
-                            "place": (first << 32 | strings << 8 | known << 1 | news)[back]})
+        for at in range(0, len(back), SENT_ROWS):
+            own = back[at:at + SENT_ROWS]
+            yield pd.DataFrame({"key": key[own], "name": name[own], "doc_id": doc[own], "place": place[own]})
 
 
 def _judged_triples(docs: DataFrame, share: int) -> DataFrame:
