@@ -1,4 +1,4 @@
-"""Reading corpus tables and keeping intermediate results in the cluster's shared folder."""
+"""Reading corpus tables, and columns that several operators take from them."""
 
 from __future__ import annotations
 
@@ -7,10 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedrelay.session import new_work_path
-
-
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from feedrelay.session import keep as keep
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,22 +15,6 @@ def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def keep(df: DataFrame, label: str) -> DataFrame:
-    """``df`` computed once, as a Parquet table in the shared folder.
-
-    Later steps read the files instead of repeating the work, a lost executor costs nothing that
-    was finished, and Spark knows the table's size when it chooses how to join it. What was shuffled for
-    the table is removed as soon as it is written."""
-    spark, path = df.sparkSession, new_work_path(df.sparkSession, label)
-    before = spark.conf.get(_FREE_SHUFFLES, "false")
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def utf8(text: Column) -> Column:
     """The text's UTF-8 bytes; null counts as empty."""
     return F.coalesce(text, F.lit("")).cast("binary")

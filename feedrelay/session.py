@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC session time so timestamp_ntz arithmetic is exact, AQE for
 # runtime coalescing and skew splitting, and no speculation so side-effecting tasks
@@ -72,3 +72,25 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique path below the shared folder for one run's outputs."""
     base = shared_dir(spark)
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+_WHILE_KEEPING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+                  "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
+
+def keep(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once, as a Parquet table in the shared folder.
+
+    Later steps read the files instead of repeating the work, a lost executor costs nothing that
+    was finished, and Spark knows the table's size when it chooses how to join it. What was shuffled for
+    the table is removed as soon as it is written, and Python workers get long texts a few at a time."""
+    spark, path = df.sparkSession, new_work_path(df.sparkSession, label)
+    before = {name: spark.conf.get(name) for name in _WHILE_KEEPING}
+    for name, value in _WHILE_KEEPING.items():
+        spark.conf.set(name, value)
+    try:
+        df.write.parquet(path)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    return spark.read.schema(df.schema).parquet(path)
