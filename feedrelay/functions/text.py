@@ -34,5 +34,4 @@ def fold_one(text: str | None) -> str | None:
 
 @F.pandas_udf(StringType())
 def fold(texts: pd.Series) -> pd.Series:
-    table = _drop_marks()
-    return texts.str.normalize("NFKD").str.translate(table).str.lower()
+    return texts.map(fold_one)  # text by text, so that no step is held for a whole batch

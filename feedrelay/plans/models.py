@@ -17,6 +17,7 @@ from feedrelay.functions import records as R
 from feedrelay.operators import ledger as L
 from feedrelay.operators import records as RC
 from feedrelay.plans.relay import pending_items
+from feedrelay.session import keep
 
 FOLDS = 5
 
@@ -112,7 +113,7 @@ def _kind_pipeline() -> Pipeline:
 def record_type_classifier(polls: DataFrame) -> DataFrame:
     """Predicted document kind (folded Tipo) and confidence for every record, from its title,
     text and court; trained on the labelled records outside the held-out fold."""
-    frame = _kind_frame(polls)
+    frame = keep(_kind_frame(polls), "record-texts")  # folded once for all steps
     labelled = frame.where(F.col("kind").isNotNull() & (fold_of(F.col("feed"), F.col("item_key")) != 0))
     model = _kind_pipeline().fit(labelled)
     labels = model.stages[0].labels

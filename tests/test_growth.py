@@ -20,3 +20,14 @@ def test_near_copies_are_compared_in_small_groups(spark, monkeypatch):
     found = S.similar_pairs(df, ["key"], "text", 0.9).collect()
     assert {(r.key_a, r.key_b): r.jaccard for r in found} == {pair: j for pair, j in want.items() if j >= 0.9}
     assert len(found) == 66
+
+
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    from feedrelay.session import keep
+
+    @F.pandas_udf("int")
+    def batch_size(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(texts)] * len(texts))
+
+    rows = spark.range(0, 60, 1, 1).select(batch_size(F.repeat(F.lit("x"), F.lit(1 << 20))).alias("rows"))
+    assert keep(rows, "batch-sizes").agg(F.max("rows")).first()[0] <= 10
