@@ -35,7 +35,7 @@ _KINDS = ("missing", "blank", "formatted", "padded", "digits_only", "other")
 
 def record_features(polls: DataFrame) -> DataFrame:
     """Numeric features of each record's latest version: field presence, forms and lengths."""
-    v = RC.latest_versions(polls, ["case_no", "folder", "data_raw", "data_type", "tipo", "orgao", "descricao", "texto"])
+    v = RC.latest_versions(polls, ["case_no", "folder", "data_raw", "data_type", "tipo", "orgao", "descricao"])
     form, _ = R.document_date(F.col("data_raw"))
     form = F.when(F.col("data_type").isNull() | (F.col("data_type") == "null"), "missing").when(
         F.col("data_type") != "string", "invalid").otherwise(form)
@@ -56,11 +56,11 @@ def record_features(polls: DataFrame) -> DataFrame:
     return out
 
 
-def rejection_training(polls: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Records whose first attempt got a reply, labelled 1 when it was rejected, with features."""
+def rejection_training(features: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Records whose first attempt got a reply, labelled 1 when it was rejected, with their features."""
     first = L.record_state(ledger).where(F.col("first.status").isNotNull()).select(
         *L.RECORD, (F.col("first.status") >= 400).cast("double").alias("label"))
-    return first.join(record_features(polls), L.RECORD)
+    return first.join(features, L.RECORD)
 
 
 def _rejection_pipeline(feature_cols: list[str]) -> Pipeline:
@@ -73,10 +73,11 @@ def _rejection_pipeline(feature_cols: list[str]) -> Pipeline:
 def failure_predictor(polls: DataFrame, ledger: DataFrame) -> DataFrame:
     """Rejection score in [0, 1] for every pending record, from a model trained on the other
     folds' first-attempt outcomes. Only record content is used as features."""
-    train = rejection_training(polls, ledger)
+    features = keep(record_features(polls), "record-features")  # for training and scoring
+    train = rejection_training(features, ledger)
     feature_cols = [c for c in train.columns if c.startswith("f_")]
     model = _rejection_pipeline(feature_cols).fit(train.where(fold_of(F.col("feed"), F.col("item_key")) != 0))
-    pend = pending_items(polls, ledger).select(*L.RECORD).join(record_features(polls), L.RECORD)
+    pend = pending_items(polls, ledger).select(*L.RECORD).join(features, L.RECORD)
     scored = model.transform(pend)
     return scored.select(*L.RECORD, vector_to_array("probability")[1].cast("double").alias("reject_score"))
 
@@ -84,7 +85,7 @@ def failure_predictor(polls: DataFrame, ledger: DataFrame) -> DataFrame:
 def failure_predictor_auc(polls: DataFrame, ledger: DataFrame) -> float:
     """Area under the ROC curve of the model on the held-out fold."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    train = rejection_training(polls, ledger)
+    train = rejection_training(record_features(polls), ledger)
     feature_cols = [c for c in train.columns if c.startswith("f_")]
     fold = fold_of(F.col("feed"), F.col("item_key"))
     model = _rejection_pipeline(feature_cols).fit(train.where(fold != 0))

@@ -31,3 +31,14 @@ def test_long_texts_reach_python_a_few_at_a_time(spark):
 
     rows = spark.range(0, 60, 1, 1).select(batch_size(F.repeat(F.lit("x"), F.lit(1 << 20))).alias("rows"))
     assert keep(rows, "batch-sizes").agg(F.max("rows")).first()[0] <= 10
+
+
+def test_features_of_records_are_read_once(spark, monkeypatch):
+    from feedrelay.plans import models
+    from feedrelay.sources.tables import Tables
+    from tests.conftest import data_root
+    calls, features = [], models.record_features
+    monkeypatch.setattr(models, "record_features", lambda polls: calls.append(1) or features(polls))
+    t = Tables(spark, f"{data_root()}/sf0.01")
+    models.failure_predictor(t.feed_polls, t.deliveries)
+    assert len(calls) == 1
