@@ -42,3 +42,18 @@ def test_features_of_records_are_read_once(spark, monkeypatch):
     t = Tables(spark, f"{data_root()}/sf0.01")
     models.failure_predictor(t.feed_polls, t.deliveries)
     assert len(calls) == 1
+
+
+def test_a_large_bucket_has_several_writers(spark, tmp_path):
+    from feedrelay.streaming.versioned import BucketedTable
+    rows = spark.range(0, 40000, 1, 8).select(F.col("id").alias("key"), F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    table = BucketedTable(spark, str(tmp_path / "table"), rows.schema, ["key"], buckets=1)
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "256k")
+    try:
+        table.replace(rows, [0], 0)
+    finally:
+        spark.conf.set(setting, before)
+    assert len(glob.glob(f"{tmp_path}/table/buckets/version=0/bucket=0/*.parquet")) > 1
+    assert table.read().count() == 40000
