@@ -17,7 +17,10 @@ construction, only a sample of them is sorted and the others follow from it:
    of 50 bytes there is compared by itself.
 
 A task sends each triple once, and for a core that many different triples share only two of them,
-so a passage that a third of all documents hold arrives once for each half million triples.
+so a passage that a third of all documents hold arrives once for each quarter million triples.
+
+Each step is done for one share of its keys after the other, and its tables are removed once the
+runs found are stored, so that disks hold a fraction of the samples, texts and strings at a time.
 
 Defined cases: null and empty texts have nothing to remove. Texts are bytes, so a removal may end
 inside a character. Documents that repeat an id count as one source: neither is smaller. Rows
@@ -37,7 +40,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedrelay.llm.tables import corpus_table, keep, struct_of, utf8
+from feedrelay.llm.tables import corpus_table, keep, kept_for_now, struct_of, utf8
 
 #: Length of the strings compared, and of the cores that samples are chosen by.
 MATCH_BYTES, CORE_BYTES = 50, 24
@@ -46,14 +49,16 @@ PIECE = 1 << 20
 #: Shorter texts are joined to so many bytes, which a processor's cache holds.
 JOINED = 1 << 16
 #: Triples that a task compares with each other before it sends them on.
-HELD_TRIPLES = 500_000
+HELD_TRIPLES = 250_000
 #: Rows that a task hands on at once.
 SENT_ROWS = 100_000
-#: The samples are sorted one share of the cores after the other, so that only one is on the disks at a time.
-SHARES = 2
+#: Samples, texts and strings are shuffled in so many shares, so that only one is on the disks at a time.
+SHARES = 3
 _K = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xBF58476D1CE4E5B9)]
 _STEP = 0x5851F42D4C957F2D
 _STEPS = np.cumprod(np.r_[np.uint64(1), np.full(PIECE + MATCH_BYTES, _STEP, np.uint64)])
+#: The lowest bits of a core's hash make room for its place while the least one is looked for.
+_PLACE = np.uint64((1 << 21) - 1)
 _BACK = np.cumprod(np.r_[np.uint64(1), np.full(PIECE + MATCH_BYTES, pow(_STEP, -1, 1 << 64), np.uint64)])
 
 #: What is known of a triple before others have been seen: nothing; an earlier document has it; or
@@ -85,29 +90,33 @@ def string_hashes(piece: bytes) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def triples(parts: list[tuple[int, int, bytes]]) -> np.ndarray:
+def _least_cores(core: np.ndarray) -> np.ndarray:
+    """For the string at each place, the place of its core with the least hash; the first, if equal."""
+    least, span, cores = core & ~_PLACE | np.arange(len(core), dtype=np.uint64), 1, MATCH_BYTES - CORE_BYTES + 1
+    while span < cores:  # the least of ever more places
+        ahead = min(span, cores - span)
+        least = np.minimum(least[:-ahead], least[ahead:])
+        span += ahead
+    return (least & _PLACE).view(np.int64)
+
+
+def triples(parts: list[tuple[int, int, bytes]], share: int) -> np.ndarray:
     """Rows (core, name, first string, strings, doc_id) of the sampled triples of parts (doc_id, place, bytes) of
-    texts: what the strings from the first one on have in common is that they chose this core. Texts are
-    taken many at a time, and no string reaches from one into the next."""
+    texts whose core is in a share: what the strings from the first one on have in common is that they chose
+    this core. Texts are taken many at a time, and no string reaches from one into the next."""
     docs, places = (np.array([part[k] for part in parts], np.int64) for k in (0, 1))
     sizes = np.array([len(part[2]) for part in parts])
     begin = np.cumsum(sizes) - sizes
     core = _cores(b"".join(part[2] for part in parts))
-    strings = int(sizes.sum()) - MATCH_BYTES + 1
-    least, place, span = core, np.arange(len(core)), 1
-    while span < MATCH_BYTES - CORE_BYTES + 1:  # the least core of ever more places; the first, if equal
-        ahead = min(span, MATCH_BYTES - CORE_BYTES + 1 - span)
-        later = least[ahead:] < least[:-ahead]
-        least, place = np.where(later, least[ahead:], least[:-ahead]), np.where(later, place[ahead:], place[:-ahead])
-        span += ahead
+    place = _least_cores(core)
     starts = np.r_[True, place[1:] != place[:-1], True]
     last = begin + sizes - MATCH_BYTES
     starts[begin] = starts[last + 1] = True
     first = np.flatnonzero(starts)
     first, count = first[:-1], np.diff(first)
     part = np.searchsorted(begin, first, "right") - 1
-    inside = first <= last[part]
-    first, count, part = first[inside], count[inside], part[inside]
+    wanted = np.flatnonzero((first <= last[part]) & (core[place[first]] % np.uint64(SHARES) == np.uint64(share)))
+    first, count, part = first[wanted], count[wanted], part[wanted]
     sums = np.r_[np.uint64(0), np.cumsum(core * _STEPS[:len(core)])]
     name = (sums[first + count + MATCH_BYTES - CORE_BYTES] - sums[first]) * _BACK[first]
     name = (name ^ (name >> np.uint64(32))) * _K[0] + count.astype(np.uint64)
@@ -147,8 +156,7 @@ def _gathered(batches: Iterator[pd.DataFrame], share: int) -> Iterator[np.ndarra
     """Triples whose core is in a share, so many at a time as fit in memory well."""
     found, held = [], 0
     for parts in _parts(batches):
-        rows = triples(parts)
-        found.append(rows[:, rows[0] % SHARES == share])
+        found.append(triples(parts, share))
         held += found[-1].shape[1]
         if held >= HELD_TRIPLES:
             yield _joined(found)
@@ -231,18 +239,32 @@ def _strings(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["hashes", "places"])
 
 
+def _compared_strings(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """(doc_id, hash, first) of every string that begins in the runs (doc_id, first, strings) of documents."""
+    runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
+    strings = docs.join(runs, "doc_id").select("doc_id", _strings("text", "runs").alias("found")).select(
+        "doc_id", F.explode(F.arrays_zip("found.hashes", "found.places")).alias("string"))
+    return strings.select("doc_id", F.col("string.hashes").alias("hash"), F.col("string.places").alias("first"))
+
+
+def _held_earlier(strings: DataFrame) -> DataFrame:
+    """Of compared strings, those that a document with a smaller id holds."""
+    holders = strings.groupBy("hash").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last").drop("last")
+    return strings.join(holders, "hash").where("holder < doc_id").select("doc_id", "first", F.lit(1).alias("strings"))
+
+
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """(doc_id, first, strings): runs of places in documents (doc_id, text) where a string of 50
     bytes begins that an earlier document holds."""
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", utf8(F.col("text")).alias("text"))
-    judged = reduce(DataFrame.union, (keep(_judged_triples(docs, share), "judged-triples") for share in range(SHARES)))
-    runs = _half_alike(judged.where(F.col("known") == MIXED)).groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
-    strings = docs.join(runs, "doc_id").select("doc_id", _strings("text", "runs").alias("found")).select(
-        "doc_id", F.explode(F.arrays_zip("found.hashes", "found.places")).alias("string"))
-    strings = keep(strings.select("doc_id", F.col("string.hashes").alias("hash"), F.col("string.places").alias("first")), "compared-strings")
-    holders = strings.groupBy("hash").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last").drop("last")
-    single = strings.join(holders, "hash").where("holder < doc_id").select("doc_id", "first", F.lit(1).alias("strings"))
-    return judged.where(F.col("known") == REPEATED).select("doc_id", "first", "strings").union(single)
+    share_of = lambda rows, key, share: rows.where(F.pmod(F.xxhash64(key), F.lit(SHARES)) == share)
+    with kept_for_now(docs.sparkSession) as keep_now:
+        in_shares = lambda step, label: reduce(DataFrame.union, [keep_now(step(share), label) for share in range(SHARES)])
+        judged = in_shares(lambda share: _judged_triples(docs, share), "judged-triples")
+        runs = keep_now(_half_alike(judged.where(F.col("known") == MIXED)), "compared-runs")
+        strings = in_shares(lambda share: _compared_strings(share_of(docs, "doc_id", share), share_of(runs, "doc_id", share)), "compared-strings")
+        single = in_shares(lambda share: _held_earlier(share_of(strings, "hash", share)), "single-strings")
+        return keep(judged.where(F.col("known") == REPEATED).select("doc_id", "first", "strings").union(single), "repeated-strings")
 
 
 def _kept(text: bytes, runs: list | None) -> tuple[bytes, int]:
@@ -263,7 +285,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_kept(*pair) for pair in zip(texts, runs)], columns=["kept", "n_spans"])
 
-    runs = keep(repeated_strings(docs), "repeated-strings").groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
+    runs = repeated_strings(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
     rows = docs.select(F.struct("*").alias("doc")).join(runs, F.col("doc.doc_id") == F.col("doc_id"), "left")
     rows = rows.select("doc", cut(utf8(F.col("doc.text")), "runs").alias("cut"))
     return rows.select(*(f"doc.`{c}`" for c in docs.columns if c not in ("kept", "n_spans")), "cut.*")

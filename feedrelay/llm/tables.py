@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedrelay.session import keep as keep
+from feedrelay.session import kept_for_now as kept_for_now
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

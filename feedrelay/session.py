@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,7 +86,28 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     Later steps read the files instead of repeating the work, a lost executor costs nothing that
     was finished, and Spark knows the table's size when it chooses how to join it. What was shuffled for
     the table is removed as soon as it is written, and Python workers get long texts a few at a time."""
-    spark, path = df.sparkSession, new_work_path(df.sparkSession, label)
+    return _stored(df, new_work_path(df.sparkSession, label))
+
+
+@contextmanager
+def kept_for_now(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``keep`` for tables that are needed only inside the block: its end removes them."""
+    made = []
+
+    def keep_now(df: DataFrame, label: str) -> DataFrame:
+        made.append(new_work_path(spark, label))
+        return _stored(df, made[-1])
+
+    try:
+        yield keep_now
+    finally:
+        for path in made:
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
     before = {name: spark.conf.get(name) for name in _WHILE_KEEPING}
     for name, value in _WHILE_KEEPING.items():
         spark.conf.set(name, value)

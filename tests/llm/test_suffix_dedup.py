@@ -1,9 +1,11 @@
 import hashlib
+import os
 import random
 
 import pytest
 
 from feedrelay.llm import suffix_dedup
+from feedrelay.session import shared_dir
 from tests.llm.helpers import documents, with_clashing_columns, words
 
 
@@ -61,3 +63,12 @@ def test_copies_in_other_tasks_than_their_line_in_other_surroundings(spark):
 
 def test_empty_table(spark):
     assert suffix_dedup.remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_only_the_runs_found_stay_on_the_disks(spark):
+    folder = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    line = "a line of over fifty bytes, made up for this test, that two texts share"
+    docs = documents(spark, [line, f"before {line}", f"{line} after"])
+    assert [r.n_spans for r in suffix_dedup.remove_repeats(docs).orderBy("doc_id").collect()] == [0, 1, 1]
+    assert {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before} == {"repeated-strings"}
