@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrelay.llm import decontamination, packing, quality, simhash, suffix_dedup
-from feedrelay.llm.tables import corpus_table, keep, whole_characters
+from feedrelay.llm.tables import corpus_table, keep
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,8 +48,8 @@ def no_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def no_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the byte strings that an earlier one holds. Characters that a cut went
     through are left out."""
-    cut = suffix_dedup.remove_repeats(told_apart(docs))
-    text = F.when(F.col("n_spans") == 0, F.col("text")).otherwise(whole_characters("kept"))
+    cut = suffix_dedup.remove_repeats(told_apart(docs), whole_characters=True)
+    text = F.when(F.col("n_spans") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return cut.withColumn("text", text).select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 

@@ -28,6 +28,8 @@ PER_CLASS = 1500
 EPOCHS = 6
 #: Texts are taken in pieces of so many bytes, cut at any place, to bound memory.
 PIECE = 1 << 21
+#: Texts whose features a task holds at once while it prepares the sample.
+HELD_TEXTS = 50
 _SHIFT = np.uint64(64 - BITS)
 #: Odd multipliers that spread the keys of each kind of row over the table.
 _WORD, _PAIR, _RUN3, _RUN5 = (np.uint64(x) for x in (
@@ -110,16 +112,20 @@ def fit(sample: list[tuple[np.ndarray, np.ndarray, int]], odds: float = 1.0, epo
     return Embeddings(table @ difference, float(bias[1] - bias[0] + np.log(odds)))
 
 
-def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = PER_CLASS) -> Embeddings:
-    """Fit on at most ``per_class`` labelled documents of each class, never on held-out ones."""
-    def prepared(batches):
-        for batch in batches:
-            found = [features(text) for text in batch["text"]]
+def _prepared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The features of (text, label), of few texts at a time: they are many times as large as a text."""
+    for batch in batches:
+        for at in range(0, len(batch), HELD_TEXTS):
+            part = batch[at:at + HELD_TEXTS]
+            found = [features(text) for text in part["text"]]
             yield pd.DataFrame({"rows": [r.astype("<u4").tobytes() for r, _ in found],
-                                "weights": [w.astype("<f4").tobytes() for _, w in found], "label": batch["label"]})
+                                "weights": [w.astype("<f4").tobytes() for _, w in found], "label": part["label"].to_numpy()})
+
 
+def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = PER_CLASS) -> Embeddings:
+    """Fit on at most ``per_class`` labelled documents of each class, never on held-out ones."""
     sample = labelled_sample(docs, labels, label, per_class).orderBy(F.xxhash64("doc_id"), "doc_id")
-    got = sample.mapInPandas(prepared, "rows binary, weights binary, label int").collect()
+    got = sample.mapInPandas(_prepared, "rows binary, weights binary, label int").collect()
     bad, good = (labels.where((F.col(label) == c) & ~held_out(F.col("doc_id"))).count() for c in (0, 1))
     return fit([(np.frombuffer(r.rows, "<u4"), np.frombuffer(r.weights, "<f4"), r.label) for r in got], max(1, good) / max(1, bad))
 

@@ -278,12 +278,16 @@ def _kept(text: bytes, runs: list | None) -> tuple[bytes, int]:
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """``docs`` (doc_id, text, ...) with ``kept``, the bytes that are left of each text, and
-    ``n_spans``, the number of runs taken out of it."""
+    ``n_spans``, the number of runs taken out of it. With ``whole_characters``, ``kept`` is without those
+    characters of which only a part is left."""
     @F.pandas_udf("kept binary, n_spans bigint")
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_kept(*pair) for pair in zip(texts, runs)], columns=["kept", "n_spans"])
+        left = pd.DataFrame([_kept(*pair) for pair in zip(texts, runs)], columns=["kept", "n_spans"])
+        if whole_characters:
+            left["kept"] = [kept.decode("utf-8", "ignore").encode() for kept in left["kept"]]
+        return left
 
     runs = repeated_strings(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
     rows = docs.select(F.struct("*").alias("doc")).join(runs, F.col("doc.doc_id") == F.col("doc_id"), "left")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,12 +20,6 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-@F.pandas_udf(T.StringType())
-def whole_characters(texts: pd.Series) -> pd.Series:
-    """UTF-8 bytes as text, without the characters of which only a part is there."""
-    return texts.map(lambda text: text.decode("utf-8", "ignore"), na_action="ignore")
-
-
 def held_out(doc_id: Column) -> Column:
     """True for the third of all documents whose labels are never learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))

@@ -54,3 +54,13 @@ def test_no_labels_and_long_texts(spark, monkeypatch):
     whole = quality.features(text)[0]
     monkeypatch.setattr(quality, "PIECE", 1000)
     assert len(set(whole) & set(quality.features(text)[0])) > 0.97 * len(whole)
+
+
+def test_features_are_prepared_a_few_texts_at_a_time():
+    import pandas as pd
+    texts = [f"text {k} of many".encode() for k in range(2 * quality.HELD_TEXTS + 7)]
+    parts = list(quality._prepared(iter([pd.DataFrame({"text": texts, "label": [k % 2 for k in range(len(texts))]})])))
+    assert max(map(len, parts)) <= quality.HELD_TEXTS
+    rows = pd.concat(parts)
+    assert list(rows["label"]) == [k % 2 for k in range(len(texts))]
+    assert list(rows["rows"]) == [quality.features(text)[0].astype("<u4").tobytes() for text in texts]
