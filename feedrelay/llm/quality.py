@@ -125,9 +125,10 @@ def _prepared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = PER_CLASS) -> Embeddings:
     """Fit on at most ``per_class`` labelled documents of each class, never on held-out ones."""
     sample = labelled_sample(docs, labels, label, per_class).orderBy(F.xxhash64("doc_id"), "doc_id")
-    got = sample.mapInPandas(_prepared, "rows binary, weights binary, label int").collect()
+    got = sample.mapInPandas(_prepared, "rows binary, weights binary, label int").toArrow()
     bad, good = (labels.where((F.col(label) == c) & ~held_out(F.col("doc_id"))).count() for c in (0, 1))
-    return fit([(np.frombuffer(r.rows, "<u4"), np.frombuffer(r.weights, "<f4"), r.label) for r in got], max(1, good) / max(1, bad))
+    rows, weights = ([np.frombuffer(value.as_buffer(), kind) for value in got[name]] for name, kind in (("rows", "<u4"), ("weights", "<f4")))
+    return fit(list(zip(rows, weights, got["label"].to_pylist())), max(1, good) / max(1, bad))
 
 
 def score_column(spark: SparkSession, model: Embeddings, text: Column) -> Column:

@@ -56,10 +56,8 @@ SENT_ROWS = 100_000
 SHARES = 3
 _K = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xBF58476D1CE4E5B9)]
 _STEP = 0x5851F42D4C957F2D
-_STEPS = np.cumprod(np.r_[np.uint64(1), np.full(PIECE + MATCH_BYTES, _STEP, np.uint64)])
 #: The lowest bits of a core's hash make room for its place while the least one is looked for.
 _PLACE = np.uint64((1 << 21) - 1)
-_BACK = np.cumprod(np.r_[np.uint64(1), np.full(PIECE + MATCH_BYTES, pow(_STEP, -1, 1 << 64), np.uint64)])
 
 #: What is known of a triple before others have been seen: nothing; an earlier document has it; or
 #: its core has several names.
@@ -90,6 +88,13 @@ def string_hashes(piece: bytes) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Factors that weigh the places of texts taken together, and those that undo them. Each task makes its own: as
+    they are many times as large as the functions that use them, they aren't sent along."""
+    places = max(PIECE, JOINED) + MATCH_BYTES
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(places, step, np.uint64)]) for step in (_STEP, pow(_STEP, -1, 1 << 64)))
+
+
 def _least_cores(core: np.ndarray) -> np.ndarray:
     """For the string at each place, the place of its core with the least hash; the first, if equal."""
     least, span, cores = core & ~_PLACE | np.arange(len(core), dtype=np.uint64), 1, MATCH_BYTES - CORE_BYTES + 1
@@ -100,7 +105,7 @@ def _least_cores(core: np.ndarray) -> np.ndarray:
     return (least & _PLACE).view(np.int64)
 
 
-def triples(parts: list[tuple[int, int, bytes]], share: int) -> np.ndarray:
+def triples(parts: list[tuple[int, int, bytes]], share: int, powers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Rows (core, name, first string, strings, doc_id) of the sampled triples of parts (doc_id, place, bytes) of
     texts whose core is in a share: what the strings from the first one on have in common is that they chose
     this core. Texts are taken many at a time, and no string reaches from one into the next."""
@@ -117,8 +122,8 @@ def triples(parts: list[tuple[int, int, bytes]], share: int) -> np.ndarray:
     part = np.searchsorted(begin, first, "right") - 1
     wanted = np.flatnonzero((first <= last[part]) & (core[place[first]] % np.uint64(SHARES) == np.uint64(share)))
     first, count, part = first[wanted], count[wanted], part[wanted]
-    sums = np.r_[np.uint64(0), np.cumsum(core * _STEPS[:len(core)])]
-    name = (sums[first + count + MATCH_BYTES - CORE_BYTES] - sums[first]) * _BACK[first]
+    sums = np.r_[np.uint64(0), np.cumsum(core * powers[0][:len(core)])]
+    name = (sums[first + count + MATCH_BYTES - CORE_BYTES] - sums[first]) * powers[1][first]
     name = (name ^ (name >> np.uint64(32))) * _K[0] + count.astype(np.uint64)
     name ^= name >> np.uint64(29)
     # Upper half: the whole triple. Lower half: how the core goes on to the left and to the right,
@@ -154,9 +159,9 @@ def _joined(found: list[np.ndarray]) -> np.ndarray:
 
 def _gathered(batches: Iterator[pd.DataFrame], share: int) -> Iterator[np.ndarray]:
     """Triples whose core is in a share, so many at a time as fit in memory well."""
-    found, held = [], 0
+    found, held, powers = [], 0, _powers()
     for parts in _parts(batches):
-        found.append(triples(parts, share))
+        found.append(triples(parts, share, powers))
         held += found[-1].shape[1]
         if held >= HELD_TRIPLES:
             yield _joined(found)

@@ -3,6 +3,7 @@ import os
 import random
 
 import pytest
+from pyspark import cloudpickle
 
 from feedrelay.llm import suffix_dedup
 from feedrelay.session import shared_dir
@@ -72,3 +73,8 @@ def test_only_the_runs_found_stay_on_the_disks(spark):
     docs = documents(spark, [line, f"before {line}", f"{line} after"])
     assert [r.n_spans for r in suffix_dedup.remove_repeats(docs).orderBy("doc_id").collect()] == [0, 1, 1]
     assert {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before} == {"repeated-strings"}
+
+
+def test_what_is_sent_to_tasks_is_small():
+    """The driver holds every function that it sends, once for each step that runs it."""
+    assert len(cloudpickle.dumps(suffix_dedup._sampled)) < 100_000
